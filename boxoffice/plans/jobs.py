@@ -19,5 +19,10 @@ JOBS: dict[str, Job] = {
         "attendee_dashboard", "organizer_event_counts", "organizer_sales",
         "organizer_attendees", "event_performance", "organizer_daily_sales",
         "ticket_type_breakdown", "organizer_sales_series", "organizer_dashboard",
+        "event_catalog", "featured_events", "managed_events", "event_detail",
+        "ticket_availability", "event_tags", "event_cards", "rating_summary",
+        "booking_history", "booking_detail", "ticket_wallet", "ticket_manifest",
+        "verify_tickets", "user_profiles", "screen_actors", "audit_access", "review_feed",
+        "recent_reviews", "notification_feed", "unread_counts",
     ]
 }

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxoffice.operators import catalog as cat
 from boxoffice.operators import dashboards as dash
+from boxoffice.operators import views
 from boxoffice.plans.runtime import REPORT_CLOCK
 from boxoffice.sources.tables import Tables
 
@@ -92,3 +94,95 @@ def organizer_sales_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def organizer_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return dash.organizer_dashboard(Tables(spark, folder), REPORT_CLOCK)
+
+
+# ---------------------------------------------------------------- catalog
+
+
+def event_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.event_catalog(Tables(spark, folder)).select(*cat.CATALOG_COLUMNS)
+
+
+def featured_events(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.featured_events(Tables(spark, folder), REPORT_CLOCK, n=6)
+
+
+def managed_events(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.managed_events(Tables(spark, folder))
+
+
+def event_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.event_detail(Tables(spark, folder))
+
+
+def ticket_availability(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.ticket_availability(Tables(spark, folder))
+
+
+def event_tags(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.event_tags(Tables(spark, folder))
+
+
+def event_cards(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.event_cards(Tables(spark, folder), REPORT_CLOCK)
+
+
+def rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.rating_summary(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- views
+
+
+def booking_history(spark: SparkSession, folder: str) -> DataFrame:
+    return views.booking_history(Tables(spark, folder))
+
+
+def booking_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return views.booking_detail(Tables(spark, folder))
+
+
+def ticket_wallet(spark: SparkSession, folder: str) -> DataFrame:
+    return views.ticket_wallet(Tables(spark, folder))
+
+
+def ticket_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    return views.ticket_manifest(Tables(spark, folder))
+
+
+def verify_tickets(spark: SparkSession, folder: str) -> DataFrame:
+    """Verify every code typed at the doors."""
+    t = Tables(spark, folder)
+    return views.verify_tickets(t, t.ticket_scans)
+
+
+def user_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return views.user_profiles(Tables(spark, folder))
+
+
+def screen_actors(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen the actor of every booking request (booking needs no role)."""
+    t = Tables(spark, folder)
+    return views.screen_actors(t, t.booking_requests)
+
+
+def audit_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit every door scan against the check-in ownership rule."""
+    t = Tables(spark, folder)
+    return views.audit_access(t, t.ticket_scans)
+
+
+def review_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return views.review_feed(Tables(spark, folder))
+
+
+def recent_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return views.recent_reviews(Tables(spark, folder), n=5)
+
+
+def notification_feed(spark: SparkSession, folder: str) -> DataFrame:
+    return views.notification_feed(Tables(spark, folder), REPORT_CLOCK, limit=20, offset=0)
+
+
+def unread_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return views.unread_counts(Tables(spark, folder))
