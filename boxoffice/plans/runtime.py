@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "spark.boxoffice.outputDir"
 
@@ -49,3 +49,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = os.path.join(shared_dir(spark), "boxoffice", "checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into reliable checkpoint storage and return a frame reading it:
+    later stages reuse the result instead of re-running its plan, a lost executor does not
+    send recomputation back to the sources, and the plans built on it stay small."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
