@@ -54,6 +54,25 @@ def _tiers(t: Tables) -> DataFrame:
         (F.col("total_quantity") - F.coalesce("sold_quantity", F.lit(0))).alias("stock"))
 
 
+def quote_carts(t: Tables, carts: DataFrame) -> DataFrame:
+    """Price carts before booking, reserving nothing: each line is clamped on its own to
+    0 .. min(quantity, max_per_booking, stock); unknown, inactive or sold-out tiers add
+    nothing. Returns (cart_id, total_quantity, total_price); empty carts total 0."""
+    lines = carts.select(F.col("request_id").alias("cart_id"), F.explode("items").alias("item"))
+    lines = lines.join(_tiers(t), F.col("item.ticket_type_id") == F.col("ticket_type_id"))
+    sellable = F.coalesce(F.col("tier_active"), F.lit(False)) & (F.col("stock") > 0)
+    clamped = F.greatest(F.lit(0), F.least(F.coalesce(F.col("item.quantity"), F.lit(0)),
+                                           F.coalesce(F.col("max_per_booking"), F.col("stock")),
+                                           F.col("stock")))
+    lines = lines.withColumn("n", F.when(sellable, clamped).otherwise(F.lit(0)).cast("bigint"))
+    sums = lines.groupBy("cart_id").agg(
+        F.sum("n").alias("total_quantity"),
+        F.sum(F.col("n") * F.col("price")).cast(MONEY_SUM).alias("total_price"))
+    return (carts.select(F.col("request_id").alias("cart_id")).join(sums, "cart_id", "left")
+            .select("cart_id", F.coalesce("total_quantity", F.lit(0).cast("bigint")).alias("total_quantity"),
+                    F.coalesce("total_price", F.lit(0).cast(MONEY_SUM)).alias("total_price")))
+
+
 def validated(t: Tables, requests: DataFrame) -> DataFrame:
     """Distinct requests with ``reason``: the first validation failure, or NULL."""
     reqs = distinct_requests(requests)
