@@ -9,6 +9,7 @@ from boxoffice.operators import catalog as cat
 from boxoffice.operators import dashboards as dash
 from boxoffice.operators import views
 from boxoffice.plans.runtime import REPORT_CLOCK
+from boxoffice.streaming import jobs as streams
 from boxoffice.sources.tables import Tables
 
 
@@ -186,3 +187,13 @@ def notification_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 def unread_counts(spark: SparkSession, folder: str) -> DataFrame:
     return views.unread_counts(Tables(spark, folder))
+
+
+# ---------------------------------------------------------------- request log
+
+
+def flag_rate_limited(spark: SparkSession, folder: str) -> DataFrame:
+    """Per client and fifteen-minute window: booking requests and door scans, and how many
+    fall beyond 200."""
+    t = Tables(spark, folder)
+    return streams.flag_rate_limited(streams.request_log(t), window_seconds=900, limit=200)
