@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.plans import reports
+from boxoffice.plans import maintenance, notices, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +23,15 @@ JOBS: dict[str, Job] = {
         "ticket_availability", "event_tags", "event_cards", "rating_summary",
         "booking_history", "booking_detail", "ticket_wallet", "ticket_manifest",
         "verify_tickets", "user_profiles", "screen_actors", "audit_access", "review_feed",
-        "recent_reviews", "notification_feed", "unread_counts",
+        "recent_reviews", "notification_feed", "unread_counts", "flag_rate_limited",
     ]
 }
+JOBS.update({
+    name: getattr(maintenance, name)
+    for name in [
+        "load_tables", "check_columns", "check_unique", "check_foreign_keys",
+        "integrity_report", "counter_drift", "booking_consistency", "write_tables",
+        "export_json", "refresh_dashboards",
+    ]
+})
+JOBS["build_notifications"] = notices.build_notifications
