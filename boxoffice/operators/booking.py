@@ -9,6 +9,8 @@ fit, go to a per-event pandas function, and they go there as five narrow numeric
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -122,19 +124,42 @@ def validate_bookings(t: Tables, requests: DataFrame) -> DataFrame:
 ALLOCATION_SCHEMA = "request_id long, outcome string"
 
 
-def _greedy(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sequential first-come allocation within one event: a request is accepted only if every
-    tier it asks for still has its quantity left; otherwise it takes nothing."""
-    pdf = pdf.sort_values(["seq", "ticket_type_id"], kind="stable")
-    left = dict(zip(pdf["ticket_type_id"], pdf["left"]))
+def _greedy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sequential first-come allocation within one event, streamed: the event's lines arrive
+    in batches already sorted by (seq, tier), so memory holds one batch and the event's few
+    tier counters, however many requests the event has. A request is accepted only if every
+    tier it asks for still has its quantity left; otherwise it takes nothing. Lines of a
+    request cut by a batch boundary are carried into the next batch."""
+    left: dict[int, int] = {}
+    carry = None
+    last_seq = None
+    for batch in batches:
+        if carry is not None:
+            batch = pd.concat([carry, batch], ignore_index=True)
+        seqs = batch["seq"].to_numpy()
+        if len(seqs) and ((seqs[1:] < seqs[:-1]).any() or (last_seq is not None and seqs[0] < last_seq)):
+            raise ValueError("allocation input is not in arrival order")
+        cut = batch["seq"] == batch["seq"].iloc[-1]
+        carry, batch = batch[cut], batch[~cut]
+        if batch.empty:
+            continue
+        last_seq = int(batch["seq"].iloc[-1])
+        yield _decide(batch, left)
+    if carry is not None and not carry.empty:
+        yield _decide(carry, left)
+
+
+def _decide(lines: pd.DataFrame, left: dict[int, int]) -> pd.DataFrame:
+    for tier, stock in zip(lines["ticket_type_id"], lines["left"]):
+        left.setdefault(int(tier), int(stock))
     out_ids, out = [], []
-    for request_id, lines in pdf.groupby("request_id", sort=False):
-        need = dict(zip(lines["ticket_type_id"], lines["qty"]))
-        ok = all(q <= left[tier] for tier, q in need.items())
+    for _, group in lines.groupby("seq", sort=True):
+        need = dict(zip(group["ticket_type_id"].astype("int64"), group["qty"].astype("int64")))
+        ok = all(q <= left[int(tier)] for tier, q in need.items())
         if ok:
             for tier, q in need.items():
-                left[tier] -= q
-        out_ids.append(request_id)
+                left[int(tier)] -= int(q)
+        out_ids.append(int(group["request_id"].iloc[0]))
         out.append("ok" if ok else "sold_out")
     return pd.DataFrame({"request_id": out_ids, "outcome": out})
 
@@ -148,7 +173,8 @@ def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
     2. Every request before that point is accepted: all of them fit together.
     3. After it, a request asking for more of a tier than was left at that point can never
        fit and is rejected.
-    4. The rest of each contended event is decided in order by ``_greedy``.
+    4. The rest of each contended event is decided in order by ``_greedy``, which streams the
+       event's lines in batches with a handful of counters as its only state.
     """
     demand = (valid.select("request_id", "seq", "event_id", F.explode("items").alias("item"))
               .groupBy("request_id", "seq", "event_id", F.col("item.ticket_type_id").alias("ticket_type_id"))
@@ -167,7 +193,10 @@ def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
     hopeless = fits.filter(~F.col("may_fit")).select("request_id", F.lit("sold_out").alias("outcome"))
     contenders = (tail.join(fits.filter("may_fit").select("request_id"), "request_id", "left_semi")
                   .select("event_id", "request_id", "seq", "ticket_type_id", "qty", "left"))
-    decided = contenders.groupBy("event_id").applyInPandas(_greedy, ALLOCATION_SCHEMA)
+    # Sorted by (event, seq, tier) within hash partitions of event: the grouped map reuses this
+    # partitioning and order, so each event's lines stream to _greedy in arrival order.
+    ordered = contenders.repartition("event_id").sortWithinPartitions("event_id", "seq", "ticket_type_id")
+    decided = ordered.groupBy("event_id").applyInPandas(_greedy, ALLOCATION_SCHEMA)
     return accepted.unionByName(hopeless).unionByName(decided)
 
 

@@ -460,7 +460,7 @@ def check_in_tickets(t: Tables, scans: DataFrame, admitted: DataFrame | None = N
     'forbidden' (actor missing, banned, not staff, or an organizer who does not own the event),
     else by the ticket's status at that moment: 'ok' for the first authorized scan of an
     active ticket (which marks it used), 'ticket_used' after that, 'ticket_<status>' for other
-    stored statuses. ``admitted`` (ticket_id) lists tickets already admitted earlier."""
+    stored statuses ('ticket_unknown' when none is stored). ``admitted`` (ticket_id) lists tickets already admitted earlier."""
     distinct = scans.dropDuplicates(["scan_id"]).withColumn("_key", F.lower(trim_space(F.col("ticket_code"))))
     tickets = (t.tickets.groupBy(F.lower("ticket_code").alias("_key"))
                .agg(F.min_by(F.struct(F.col("id").alias("ticket_id"), "event_id", "status"), F.col("id")).alias("_t")))
