@@ -19,8 +19,8 @@ DEFAULT_BUCKETS = 4096
 
 def seq_bucket(df: DataFrame, seq: str, n_buckets: int = DEFAULT_BUCKETS) -> Column:
     """Slice number (0 .. n_buckets-1) of ``seq`` within the frame's seq range."""
-    lo = df.select(F.min(seq)).scalar()
-    hi = df.select(F.max(seq)).scalar()
+    bounds = df.select(F.struct(F.min(seq).alias("lo"), F.max(seq).alias("hi"))).scalar()
+    lo, hi = bounds.getField("lo"), bounds.getField("hi")
     span = (hi - lo + F.lit(1)).cast("double")
     return F.floor((F.col(seq) - lo).cast("double") / span * F.lit(n_buckets)).cast("int")
 

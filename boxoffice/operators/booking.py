@@ -183,8 +183,8 @@ def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
     run = running_total(lines, ["ticket_type_id"], "seq", F.col("qty"), "cum")
     breaks = (run.filter(F.col("cum") > F.col("stock"))
               .groupBy("event_id").agg(F.min("seq").alias("break_seq")))
-    marked = lines.join(breaks, "event_id", "left").withColumn(
-        "prefix", F.col("break_seq").isNull() | (F.col("seq") < F.col("break_seq")))
+    marked = materialize(lines.join(breaks, "event_id", "left").withColumn(
+        "prefix", F.col("break_seq").isNull() | (F.col("seq") < F.col("break_seq"))))
     accepted = marked.filter("prefix").select("request_id").distinct().withColumn("outcome", F.lit("ok"))
     used = (marked.filter("prefix").groupBy("ticket_type_id").agg(F.sum("qty").alias("used")))
     tail = (marked.filter(~F.col("prefix")).join(used, "ticket_type_id", "left")
@@ -201,9 +201,10 @@ def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
 
 
 def accepted_requests(t: Tables, requests: DataFrame) -> DataFrame:
-    """Distinct requests that pass validation and win stock."""
-    valid = validated(t, requests).filter(F.col("reason").isNull()).drop("reason")
-    ok = allocate_inventory(t, valid).filter(F.col("outcome") == "ok").select("request_id")
+    """Distinct requests that pass validation and win stock (validation and allocation are
+    materialized once, since pricing, coupons and counters all read them)."""
+    valid = materialize(validated(t, requests).filter(F.col("reason").isNull()).drop("reason"))
+    ok = materialize(allocate_inventory(t, valid)).filter(F.col("outcome") == "ok").select("request_id")
     return valid.join(ok, "request_id", "left_semi")
 
 

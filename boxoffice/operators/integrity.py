@@ -143,13 +143,15 @@ def summarize_findings(findings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("violations"), F.count_distinct("row_id").alias("bad_rows"))
 
 
-def split_clean(df: DataFrame, table: str, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows) of one table: a row is quarantined when its id is
-    involved in any finding."""
+def flag_quarantined(df: DataFrame, table: str, findings: DataFrame) -> DataFrame:
+    """Rows of one table with ``quarantined``: true when the row's id is involved in any
+    finding. One pass over the table serves both the clean and the quarantined output."""
     key = id_column(table)
     bad = (findings.filter(F.col("table_name") == table)
-           .select(F.col("row_id").alias(key)).distinct())
-    return df.join(bad, key, "left_anti"), df.join(bad, key, "left_semi")
+           .select(F.col("row_id").alias(key)).distinct().withColumn("_bad", F.lit(True)))
+    return (df.join(bad, key, "left")
+            .withColumn("quarantined", F.coalesce("_bad", F.lit(False))).drop("_bad")
+            .select(*df.columns, "quarantined"))
 
 
 def counter_drift(t: Tables) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from boxoffice.operators import booking as bk
 from boxoffice.operators.notifications import booking_confirmed
-from boxoffice.plans.runtime import job_dir
+from boxoffice.plans.runtime import job_dir, materialize
 from boxoffice.sources.tables import Tables, conform
 
 OUTCOME_COLUMNS = ["request_id", "outcome", "booking_id", "booking_ref", "status", "payment_status",
@@ -56,9 +56,9 @@ def adjust_counters(spark: SparkSession, folder: str) -> DataFrame:
 def decide_bookings(t: Tables, requests: DataFrame) -> DataFrame:
     """One row per distinct request: outcome and, for accepted ones, the new booking's id,
     reference, payment fields, discount, net total and ticket count."""
-    checked = bk.validated(t, requests)
+    checked = materialize(bk.validated(t, requests))
     valid = checked.filter(F.col("reason").isNull()).drop("reason")
-    alloc = bk.allocate_inventory(t, valid)
+    alloc = materialize(bk.allocate_inventory(t, valid))
     accepted = valid.join(alloc.filter(F.col("outcome") == "ok").select("request_id"),
                           "request_id", "left_semi")
     priced = bk.price_booking_items(t, accepted)

@@ -44,8 +44,9 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Nightly integrity job: writes the detailed findings, then per table the quarantined
-    rows and the clean remainder, and returns counts per (table, rule)."""
+    """Nightly integrity job: writes the detailed findings, then each table split into
+    ``<table>/quarantined=true`` (rows involved in any finding) and ``quarantined=false`` (the
+    clean remainder) in one pass, and returns counts per (table, rule)."""
     t = Tables(spark, folder)
     base = job_dir(spark, "integrity_report")
     findings = integrity.integrity_findings(t)
@@ -53,9 +54,8 @@ def integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     findings.write.mode("overwrite").parquet(findings_path)
     written = spark.read.schema(findings.schema).parquet(findings_path)
     for name in STATE_TABLES:
-        clean, bad = integrity.split_clean(t[name], name, written)
-        clean.write.mode("overwrite").parquet(os.path.join(base, "clean", name))
-        bad.write.mode("overwrite").parquet(os.path.join(base, "quarantine", name))
+        (integrity.flag_quarantined(t[name], name, written)
+         .write.mode("overwrite").partitionBy("quarantined").parquet(os.path.join(base, "tables", name)))
     return integrity.summarize_findings(written)
 
 
