@@ -280,10 +280,12 @@ def recent_review_rows(t: Tables, n: int = 5) -> DataFrame:
     return feed.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
 
 
-def event_detail(t: Tables, n_reviews: int = 5) -> DataFrame:
-    """One nested document per event whose organizer exists: organizer name and bio,
-    rating, active tiers (by id) with availability and perks, and the newest approved
-    reviews. No viewer, so both viewer flags are false."""
+def event_detail(t: Tables, n_reviews: int = 5, viewer_id: int | None = None,
+                 slugs: list[str] | None = None) -> DataFrame:
+    """One nested document per event whose organizer exists (or per slug asked for):
+    organizer name and bio, rating, active tiers (by id) with availability and perks, the
+    newest approved reviews, and whether the viewer (an existing, unbanned account) has saved
+    or booked it; with no viewer both flags are false."""
     events = t.app_events.select(F.col("id").alias("event_id"), "slug", "title", "organizer_id") \
         .join(organizers(t).select("organizer_id", "organizer_name", "organizer_bio"), "organizer_id")
     ratings = rating_stats(t.reviews)
@@ -297,15 +299,25 @@ def event_detail(t: Tables, n_reviews: int = 5) -> DataFrame:
     recent = recent.select("event_id", F.transform("ranked", lambda r: F.struct(
         r["id"].alias("id"), r["rating"].alias("rating"), r["title"].alias("title"),
         r["user_name"].alias("user_name"))).alias("recent_reviews"))
+    if slugs:
+        events = events.filter(F.lower("slug").isin(*[x.lower() for x in slugs]))
     out = events.join(ratings, "event_id", "left").join(tiers, "event_id", "left") \
         .join(recent, "event_id", "left")
+    if viewer_id is not None:
+        pairs = (events.select(F.lit(viewer_id).cast("bigint").alias("user_id"), "event_id")
+                 .join(active_viewer(t, viewer_id), "user_id", "left_semi"))
+        out = out.join(viewer_flags(t, pairs).drop("user_id"), "event_id", "left")
+    else:
+        out = out.withColumn("is_saved", F.lit(None).cast("boolean")).withColumn(
+            "is_booked", F.lit(None).cast("boolean"))
     types = {f.name: f.dataType for f in out.schema.fields}
     return out.select(
         "event_id", "slug", "title", "organizer_name", "organizer_bio", "avg_rating",
         F.coalesce("total_reviews", F.lit(0).cast("bigint")).alias("total_reviews"),
         F.coalesce("ticket_types", F.array().cast(types["ticket_types"])).alias("ticket_types"),
         F.coalesce("recent_reviews", F.array().cast(types["recent_reviews"])).alias("recent_reviews"),
-        F.lit(False).alias("is_saved"), F.lit(False).alias("is_booked"))
+        F.coalesce("is_saved", F.lit(False)).alias("is_saved"),
+        F.coalesce("is_booked", F.lit(False)).alias("is_booked"))
 
 
 def rating_summary(t: Tables) -> DataFrame:

@@ -220,3 +220,62 @@ def unread_counts(t: Tables) -> DataFrame:
     badge = (F.when(F.col("unread") == 0, F.lit(None).cast(T.StringType()))
              .when(F.col("unread") > 9, F.lit("9+")).otherwise(F.col("unread").cast("string")))
     return out.withColumn("badge", badge)
+
+
+# Which table each action reads its resource from.
+ACTION_RESOURCES = {
+    "read_booking": "booking", "cancel_booking": "booking",
+    "read_ticket": "ticket", "check_in": "ticket",
+    "edit_event": "event", "publish_event": "event", "cancel_event": "event",
+    "manage_tiers": "event", "feature_event": "event", "delete_event": "event",
+    "delete_review": "review",
+    "create_event": None,
+}
+
+
+def _resources(t: Tables) -> DataFrame:
+    """(kind, resource_id, owner_id, event_owner_id) for bookings, tickets, events, reviews."""
+    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("event_owner_id")) \
+        .dropDuplicates(["event_id"])
+    bookings = t.bookings.select(F.lit("booking").alias("kind"), F.col("id").alias("resource_id"),
+                                 F.col("user_id").alias("owner_id"), "event_id")
+    tickets = t.tickets.select(F.lit("ticket").alias("kind"), F.col("id").alias("resource_id"),
+                               F.col("user_id").alias("owner_id"), "event_id")
+    events = t.app_events.select(F.lit("event").alias("kind"), F.col("id").alias("resource_id"),
+                                 F.col("organizer_id").alias("owner_id"), F.col("id").alias("event_id"))
+    reviews = t.reviews.select(F.lit("review").alias("kind"), F.col("id").alias("resource_id"),
+                               F.col("user_id").alias("owner_id"), "event_id")
+    return (bookings.unionByName(tickets).unionByName(events).unionByName(reviews)
+            .dropDuplicates(["kind", "resource_id"]).join(owners, "event_id", "left"))
+
+
+def check_access(t: Tables, accesses: DataFrame) -> DataFrame:
+    """Label each (access_id, actor_id, action, resource_id) 'not_found', 'forbidden' or 'ok'
+    under the platform's ownership rules: bookings and tickets are read by their owner, an
+    admin or any organizer; a booking is cancelled by its owner only; events are created by
+    organizers and admins; events are edited, published, cancelled, their tiers managed and
+    their tickets checked in by the event's organizer or an admin; featuring and deleting an
+    event takes an admin; a review is deleted by its author or an admin. An unknown or banned
+    actor is forbidden."""
+    kinds = F.create_map(*[x for action, kind in ACTION_RESOURCES.items() if kind
+                           for x in (F.lit(action), F.lit(kind))])
+    req = accesses.withColumn("kind", kinds[F.col("action")])
+    joined = with_actor(t, req.join(_resources(t), ["kind", "resource_id"], "left"))
+    role = F.col("actor_role")
+    admin = F.coalesce(role == "admin", F.lit(False))
+    staff = F.coalesce(role.isin("organizer", "admin"), F.lit(False))
+    owner = F.coalesce(F.col("owner_id") == F.col("actor_id"), F.lit(False))
+    event_owner = F.coalesce(F.col("event_owner_id") == F.col("actor_id"), F.lit(False))
+    action = F.col("action")
+    allowed = (F.when(action.isin("read_booking", "read_ticket"), owner | staff)
+               .when(action == "cancel_booking", owner)
+               .when(action == "create_event", staff)
+               .when(action.isin("feature_event", "delete_event"), admin)
+               .when(action == "delete_review", owner | admin)
+               .when(F.col("kind").isNotNull(), staff & (admin | event_owner))
+               .otherwise(F.lit(False)))
+    missing = F.col("kind").isNotNull() & F.col("owner_id").isNull() & F.col("event_id").isNull()
+    label = (F.when(missing, F.lit("not_found"))
+             .when(~F.col("_known") | F.coalesce("actor_banned", F.lit(False)), F.lit("forbidden"))
+             .when(allowed, F.lit("ok")).otherwise(F.lit("forbidden")))
+    return joined.select("access_id", "actor_id", "action", "resource_id", label.alias("label"))

@@ -37,6 +37,8 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     A column absent from the file reads as NULL; a column the schema does not declare (such as
     a password) is never read.
     """
+    if fmt == "jdbc":
+        return read_jdbc(spark, location, table, options)
     path = os.path.join(location, f"{table}.{fmt}")
     if "://" not in location and not os.path.exists(path):
         path = os.path.join(location, table)
@@ -44,6 +46,25 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     return reader.load(path)
 
 
+# Tables whose name in the operational database differs from the export's name.
+DATABASE_NAMES = {"app_users": "users", "app_events": "events"}
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str,
+              options: Mapping[str, str] | None = None) -> DataFrame:
+    """Scan one table of the operational database over JDBC, split into parallel reads on
+    ranges of its id (``lowerBound``/``upperBound``/``numPartitions`` in ``options``), then
+    conform it to the declared schema (credential columns are never selected)."""
+    source = DATABASE_NAMES.get(table, table)
+    opts = {"url": url, **dict(options or {})}
+    if "lowerBound" in opts and "partitionColumn" not in opts:
+        opts["partitionColumn"] = SCHEMAS[table].fields[0].name
+    columns = ", ".join(SCHEMAS[table].fieldNames())
+    if "query" not in opts:
+        opts["dbtable"] = f"(SELECT {columns} FROM {source}) AS src"
+    return conform(spark.read.format("jdbc").options(**opts).load(), table)
+
+
 class Tables:
     """A lazily loaded bundle of the twelve ticketing tables.
 

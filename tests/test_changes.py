@@ -104,3 +104,32 @@ def test_cancel_booking_restores_stock_once(spark):
     sold = {r.id: r.sold_quantity for r in change.tables["ticket_types"].collect()}
     assert sold == {7: 3, 8: 0}
     assert {r.status for r in change.tables["tickets"].collect()} == {"cancelled"}
+
+
+def test_access_rules(spark):
+    # Made-up accounts and resources: 1 attendee (buyer), 2 organizer (owner), 3 other
+    # organizer, 4 admin, 5 banned admin.
+    users = spark.createDataFrame(
+        [(1, "attendee", False), (2, "organizer", False), (3, "organizer", False), (4, "admin", False),
+         (5, "admin", True)], "id long, role string, is_banned boolean")
+    events = spark.createDataFrame([(10, 2)], "id long, organizer_id long")
+    bookings = spark.createDataFrame([(100, 1, 10)], "id long, user_id long, event_id long")
+    tickets = spark.createDataFrame([(1000, 1, 10)], "id long, user_id long, event_id long")
+    reviews = spark.createDataFrame([(7, 1, 10)], "id long, user_id long, event_id long")
+    t = Tables.of(spark, {"app_users": users, "app_events": events, "bookings": bookings,
+                          "tickets": tickets, "reviews": reviews})
+    cases = [
+        (1, 1, "read_booking", 100, "ok"), (2, 3, "read_booking", 100, "ok"),
+        (3, 4, "cancel_booking", 100, "forbidden"), (4, 1, "cancel_booking", 100, "ok"),
+        (5, 3, "check_in", 1000, "forbidden"), (6, 2, "check_in", 1000, "ok"),
+        (7, 4, "check_in", 1000, "ok"), (8, 2, "delete_event", 10, "forbidden"),
+        (9, 4, "feature_event", 10, "ok"), (10, 5, "feature_event", 10, "forbidden"),
+        (11, 1, "delete_review", 7, "ok"), (12, 3, "delete_review", 7, "forbidden"),
+        (13, 2, "edit_event", 99, "not_found"), (14, 1, "create_event", None, "forbidden"),
+        (15, 3, "create_event", None, "ok"), (16, 42, "read_ticket", 1000, "forbidden"),
+    ]
+    from boxoffice.operators.views import check_access
+    acc = spark.createDataFrame([c[:4] for c in cases],
+                                "access_id long, actor_id long, action string, resource_id long")
+    got = {r.access_id: r.label for r in check_access(t, acc).collect()}
+    assert got == {c[0]: c[4] for c in cases}
