@@ -52,12 +52,17 @@ def column_rules(table: str) -> list[tuple[str, str, Column]]:
 
 
 def check_table_columns(df: DataFrame, table: str) -> DataFrame:
-    """One finding per (row, column, rule) broken in one table, from a single scan."""
+    """One finding per (row, column, rule) broken in one table, from a single scan. Rows are
+    first filtered on "any rule broken" (a plain predicate inside generated code), so only
+    offending rows are expanded into one row per broken rule."""
     rules = column_rules(table)
-    flags = F.array_compact(F.array(*[
+    broken = reduce(lambda a, b: a | b, [cond for _, _, cond in rules])
+    flags = F.array(*[
         F.when(cond, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
-        for col, rule, cond in rules]))
-    return (df.select(F.col(id_column(table)).alias("row_id"), F.explode(flags).alias("f"))
+        for col, rule, cond in rules])
+    return (df.filter(broken)
+            .select(F.col(id_column(table)).alias("row_id"), F.explode(flags).alias("f"))
+            .filter(F.col("f").isNotNull())
             .select(F.lit(table).alias("table_name"), "row_id", "f.column_name", "f.rule"))
 
 
@@ -87,45 +92,51 @@ def _key_values(df: DataFrame, table: str) -> DataFrame:
             .filter(F.col("key_value").isNotNull()))
 
 
+def _all_key_values(t: Tables, tables: list[str]) -> DataFrame:
+    """(table_name, key_name, key_value, row_id) for every key of every row of ``tables``,
+    unioned so one grouped pass finds duplicates of all keys at once."""
+    return _union([_key_values(t[name], name).select(F.lit(name).alias("table_name"), "*")
+                   for name in tables])
+
+
 def check_unique(t: Tables, tables: list[str] | None = None) -> DataFrame:
     """Values of primary and unique keys held by more than one row (text keys compared
     lower-cased, untrimmed; identical repeated rows count)."""
-    frames = []
-    for name in tables or STATE_TABLES:
-        dup = (_key_values(t[name], name).groupBy("key_name", "key_value")
-               .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
-        frames.append(dup.select(F.lit(name).alias("table_name"), "key_name", "key_value", "n"))
-    return _union(frames)
+    values = _all_key_values(t, tables or STATE_TABLES)
+    return (values.groupBy("table_name", "key_name", "key_value")
+            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
 
 
 def unique_findings(t: Tables, tables: list[str] | None = None) -> DataFrame:
     """Row-level form of :func:`check_unique`: one finding per row holding a duplicated key
     value (rule 'unique', column_name the key name)."""
-    frames = []
-    for name in tables or STATE_TABLES:
-        values = _key_values(t[name], name)
-        dup = (values.groupBy("key_name", "key_value").agg(F.count(F.lit(1)).alias("n"))
-               .filter(F.col("n") > 1).select("key_name", "key_value"))
-        frames.append(values.join(dup, ["key_name", "key_value"], "left_semi").select(
-            F.lit(name).alias("table_name"), "row_id", F.col("key_name").alias("column_name"),
-            F.lit("unique").alias("rule")))
-    return _union(frames)
+    values = _all_key_values(t, tables or STATE_TABLES)
+    keys = ["table_name", "key_name", "key_value"]
+    dup = (values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+           .filter(F.col("n") > 1).select(*keys))
+    return values.join(dup, keys, "left_semi").select(
+        "table_name", "row_id", F.col("key_name").alias("column_name"), F.lit("unique").alias("rule"))
 
 
 def check_foreign_keys(t: Tables, tables: list[str] | None = None) -> DataFrame:
-    """Rows whose reference points at no parent row (a NULL reference passes)."""
+    """Rows whose reference points at no parent row (a NULL reference passes). References to
+    one parent table are unioned and checked with a single anti join against its ids, so each
+    parent is scanned once however many tables point at it."""
     wanted = set(tables or STATE_TABLES)
     frames = []
-    for child, col, parent in FOREIGN_KEYS:
-        if child not in wanted or parent not in wanted:
+    for parent in dict.fromkeys(p for _, _, p in FOREIGN_KEYS):
+        refs = [(child, col) for child, col, p in FOREIGN_KEYS
+                if p == parent and child in wanted and parent in wanted]
+        if not refs:
             continue
-        parents = t[parent].select(F.col("id").alias("_pid")).distinct()
-        orphans = (t[child].filter(F.col(col).isNotNull())
-                   .join(parents, F.col(col) == F.col("_pid"), "left_anti"))
-        frames.append(orphans.select(F.lit(child).alias("table_name"),
-                                     F.col(id_column(child)).alias("row_id"),
-                                     F.lit(col).alias("column_name"),
-                                     F.col(col).cast("bigint").alias("value")))
+        children = _union([
+            t[child].filter(F.col(col).isNotNull()).select(
+                F.lit(child).alias("table_name"), F.col(id_column(child)).alias("row_id"),
+                F.lit(col).alias("column_name"), F.col(col).cast("bigint").alias("value"))
+            for child, col in refs])
+        parents = t[parent].select(F.col("id").alias("value")).distinct()
+        frames.append(children.join(parents, "value", "left_anti")
+                      .select("table_name", "row_id", "column_name", "value"))
     return _union(frames)
 
 
