@@ -75,3 +75,109 @@ def test_ticket_codes_are_stable(spark):
     again = bk.issue_tickets(bk.accepted_requests(t, t.booking_requests), "s").collect()
     assert [r.ticket_code for r in first] == [r.ticket_code for r in again]
     assert len(first) == 2 and all(len(r.ticket_code) == 28 for r in first)
+
+
+def _none(v):
+    return v is None or (isinstance(v, float) and v != v) or v is pd.NaT
+
+
+def sequential_bookings(tables) -> dict:
+    """The whole booking run, one request at a time in seq order: screen, validate, allocate,
+    price, apply a coupon, number the booking. Returns request_id -> (outcome, booking_id,
+    booking_ref, discount, total, n_tickets)."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    users = {r.id: r for r in tables["app_users"].itertuples()}
+    events = {r.id: r for r in tables["app_events"].itertuples()}
+    tiers = {r.id: r for r in tables["ticket_types"].itertuples()}
+    left = {r.id: r.total_quantity - (0 if _none(r.sold_quantity) else r.sold_quantity) for r in tiers.values()}
+    coupons = {}
+    for r in tables["coupons"].sort_values("id").itertuples():
+        coupons.setdefault(r.code.lower(), r)
+    uses = {r.id: 0 if _none(r.used_count) else r.used_count for r in coupons.values()}
+    next_id = int(tables["bookings"]["id"].max())
+    out = {}
+    reqs = tables["booking_requests"].drop_duplicates("request_id").sort_values("seq")
+    for r in reqs.itertuples():
+        items = list(r.items) if r.items is not None else []
+        attendees = list(r.attendees) if r.attendees is not None else []
+        user, event = users.get(r.actor_id), events.get(r.event_id)
+        reason = None
+        if user is None:
+            reason = "unknown_user"
+        elif user.is_banned:
+            reason = "banned"
+        elif event is None or event.status != "published":
+            reason = "event_unavailable"
+        elif not _none(event.registration_deadline) and event.registration_deadline < r.requested_at:
+            reason = "registration_closed"
+        elif not items:
+            reason = "empty_cart"
+        else:
+            per_tier = {}
+            for it in items:
+                per_tier[it["ticket_type_id"]] = per_tier.get(it["ticket_type_id"], 0) + (it["quantity"] or 0)
+            for it in items:
+                tier = tiers.get(it["ticket_type_id"])
+                if tier is None or tier.is_active is not True or tier.event_id != r.event_id:
+                    reason = "invalid_ticket_type"
+                elif it["quantity"] is None or it["quantity"] < 1:
+                    reason = "invalid_quantity"
+                elif not _none(tier.max_per_booking) and per_tier[it["ticket_type_id"]] > tier.max_per_booking:
+                    reason = "over_limit"
+                if reason:
+                    break
+            if reason is None:
+                if len(attendees) != sum(per_tier.values()):
+                    reason = "attendee_mismatch"
+                elif any(a is None or a["name"] is None or a["email"] is None for a in attendees):
+                    reason = "invalid_attendee"
+                elif r.payment_method is not None and r.payment_method not in ("card", "upi", "wallet", "free"):
+                    reason = "invalid_payment_method"
+        if reason is None and not all(q <= left[t] for t, q in per_tier.items()):
+            reason = "sold_out"
+        if reason:
+            out[r.request_id] = (reason, None, None, None, None, None)
+            continue
+        for t, q in per_tier.items():
+            left[t] -= q
+        gross = sum(Decimal(str(tiers[it["ticket_type_id"]].price)) * it["quantity"] for it in items)
+        discount, total = Decimal("0.00"), gross
+        c = coupons.get(r.coupon_code.lower()) if r.coupon_code is not None else None
+        if (c is not None and c.is_active is True and (_none(c.event_id) or c.event_id == r.event_id)
+                and gross >= Decimal(str(0 if _none(c.min_booking_amount) else c.min_booking_amount))
+                and uses[c.id] + 1 <= c.max_uses):
+            uses[c.id] += 1
+            value = Decimal(str(c.discount_value))
+            raw = gross * value / 100 if c.discount_type == "percent" else value
+            cents = Decimal("0.01")
+            discount = raw.quantize(cents, ROUND_HALF_UP)
+            total = max(gross - raw, Decimal(0)).quantize(cents, ROUND_HALF_UP)
+        next_id += 1
+        digits, n = "", next_id
+        while n:
+            n, d = divmod(n, 36)
+            digits = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"[d] + digits
+        out[r.request_id] = ("ok", next_id, "EVT-" + digits.rjust(6, "0"), discount, total,
+                             sum(per_tier.values()))
+    return out
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_booking_run_matches_sequential_model(spark, data_root, sf):
+    from decimal import Decimal
+
+    from boxoffice.plans.bookings import decide_bookings
+
+    t = Tables(spark, os.path.join(data_root, sf))
+    names = ["app_users", "app_events", "ticket_types", "coupons", "bookings", "booking_requests"]
+    model = sequential_bookings({n: t[n].toPandas() for n in names})
+    got = {r.request_id: (r.outcome, r.booking_id, r.booking_ref, r.discount_amount, r.total_amount,
+                          r.n_tickets)
+           for r in decide_bookings(t, t.booking_requests).collect()}
+    assert set(got) == set(model)
+    bad = {k: (got[k], model[k]) for k in got
+           if tuple(Decimal(str(x)) if isinstance(x, Decimal) else x for x in got[k]) != model[k]}
+    assert not bad, list(bad.items())[:5]
+    outcomes = {v[0] for v in model.values()}
+    assert "ok" in outcomes and "sold_out" in outcomes or sf == "odd"
