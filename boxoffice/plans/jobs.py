@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.plans import maintenance, notices, reports
+from boxoffice.plans import bookings, maintenance, notices, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -35,3 +35,8 @@ JOBS.update({
     ]
 })
 JOBS["build_notifications"] = notices.build_notifications
+JOBS.update({
+    name: getattr(bookings, name)
+    for name in ["validate_bookings", "allocate_inventory", "price_booking_items", "apply_coupons",
+                 "adjust_counters"]
+})
