@@ -190,7 +190,7 @@ EVENT_PATCH_FIELDS = ["title", "tagline", "description", "category", "format", "
 def patch_events(t: Tables, req: DataFrame) -> Change:
     """Sparse event edits by the owner or an admin: only fields named in ``set_fields`` change
     (an explicit NULL clears), the latest request per field wins, and a changed title gets a
-    new slug (base-id when the base is taken)."""
+    new slug from it (base-id when another event holds the base)."""
     owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner"),
                                  F.col("title").alias("_old_title"))
     r = with_actor(t, req).join(owners, "event_id", "left")
@@ -204,16 +204,21 @@ def patch_events(t: Tables, req: DataFrame) -> Change:
     patched = patched.join(stamp, "event_id", "left")
     old = t.app_events.select(F.col("id").alias("event_id"), F.col("title").alias("_was"))
     patched = patched.join(old, "event_id", "left")
-    retitled = F.col("_at").isNotNull() & ~F.col("title").eqNullSafe(F.col("_was"))
-    others = t.app_events.select("slug")
-    new_slug = F.concat(slug_base(F.col("title")), F.lit("-"), F.col("event_id").cast("string"))
-    base_slug = slug_base(F.col("title"))
-    taken = others.select(F.col("slug").alias("_taken")).distinct()
-    patched = patched.join(taken, base_slug == F.col("_taken"), "left")
-    slug = F.when(retitled, F.when(F.col("_taken").isNull(), base_slug).otherwise(new_slug)).otherwise(F.col("slug"))
-    events = (patched.withColumn("slug", slug)
+    retitled = F.col("_at").isNotNull() & F.col("title").isNotNull() & ~F.col("title").eqNullSafe(F.col("_was"))
+    patched = patched.withColumn("_retitled", retitled).withColumn("_base", slug_base(F.col("title")))
+    # A new base is taken when another event already holds it, or when an event with a lower
+    # id is retitled to the same base in this batch; then the event's id is appended.
+    held = t.app_events.select(F.col("slug").alias("_base"), F.col("id").alias("_holder"))
+    clash = (patched.filter("_retitled").select("event_id", "_base").join(held, "_base")
+             .filter(F.col("_holder") != F.col("event_id")).select("event_id").distinct()
+             .withColumn("_held", F.lit(True)))
+    first = (patched.filter("_retitled").groupBy("_base").agg(F.min("event_id").alias("_first")))
+    patched = patched.join(clash, "event_id", "left").join(first, "_base", "left")
+    fresh = F.when(F.col("_held").isNull() & (F.col("event_id") == F.col("_first")), F.col("_base")) \
+        .otherwise(F.concat(F.col("_base"), F.lit("-"), F.col("event_id").cast("string")))
+    events = (patched.withColumn("slug", F.when(F.col("_retitled"), fresh).otherwise(F.col("slug")))
               .withColumn("updated_at", F.coalesce("_at", "updated_at"))
-              .withColumnRenamed("event_id", "id").drop("_at", "_was", "_taken"))
+              .withColumnRenamed("event_id", "id"))
     outcomes = r.select("request_id", "event_id", "outcome")
     return Change(outcomes, {"app_events": conform(events, "app_events")})
 
