@@ -88,10 +88,6 @@ def money_sum(amount: Column | str) -> Column:
     return F.sum(_col(amount)).cast(T.DecimalType(20, 2))
 
 
-def round_half_up(value: Column, scale: int, precision: int) -> Column:
-    """Round a decimal half up and fix its type (Spark rounds decimals half up)."""
-    return F.round(value, scale).cast(T.DecimalType(precision, scale))
-
 
 def attendance_rate(attended: Column | str, total: Column | str) -> Column:
     """Percent of tickets used, to one decimal half up; 0.0 with no tickets."""
@@ -105,16 +101,8 @@ def nonempty(c: Column | str) -> Column:
     return _col(c).isNotNull() & (_col(c).cast("string") != F.lit(""))
 
 
-def lower_or_null(c: Column | str) -> Column:
-    return F.lower(_col(c))
-
 
 def base36(n: Column | str, width: int = 6) -> Column:
     """Upper-case base 36 of a non-negative integer, left-padded with zeros to ``width``."""
     digits = F.upper(F.conv(_col(n).cast("string"), 10, 36))
     return F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
-
-
-def first_by_seq(value: Column, seq: Column | str = "seq") -> Column:
-    """Value of the row with the lowest ``seq`` in a group (an aggregate)."""
-    return F.min_by(value, _col(seq))

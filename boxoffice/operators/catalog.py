@@ -32,10 +32,6 @@ CATALOG_COLUMNS = [
     "total_reviews",
 ]
 
-# Sort orders of the catalog; any other name orders by id.
-SORTS = ("upcoming", "newest", "popular", "rating")
-
-
 def tier_summary(ticket_types: DataFrame) -> DataFrame:
     """Per event, over its active tiers: least price, capacity and sales (no row when the
     event has no active tier)."""

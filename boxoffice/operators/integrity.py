@@ -30,9 +30,6 @@ from boxoffice.sources.schemas import (
 )
 from boxoffice.sources.tables import Tables
 
-FINDING_COLUMNS = ["table_name", "row_id", "column_name", "rule"]
-
-
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 

@@ -11,15 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxoffice.functions.core import to_utc_datetime, utc_date
+from boxoffice.functions.text import trim_space
 from boxoffice.operators.catalog import recent_review_rows
 from boxoffice.sources.tables import Tables
 
 
-def trim_space(c: Column) -> Column:
-    """Strip surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
 def _events(t: Tables) -> DataFrame:
     return t.app_events.select(F.col("id").alias("event_id"), F.col("title").alias("event_title"),
                                "start_datetime", "venue_name", "venue_city", "banner_url",

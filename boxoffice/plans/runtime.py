@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +34,6 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "boxoffice", job, *parts)
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` (never reused, so never cleared)."""
-    return job_dir(spark, job, "run-" + uuid.uuid4().hex)
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext's checkpoint directory at the shared folder when it has none,

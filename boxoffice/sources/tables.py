@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxoffice.sources.schemas import ALL_TABLES, SCHEMAS
+from boxoffice.sources.schemas import SCHEMAS
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -107,6 +107,3 @@ class Tables:
         merged = {n: self[n] for n in self._frames}
         merged.update(frames)
         return Tables(self.spark, self.location, self.fmt, self.options, merged)
-
-    def names(self) -> Iterable[str]:
-        return list(ALL_TABLES)

@@ -3,9 +3,7 @@
 import datetime as dt
 import os
 
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from boxoffice.operators import changes as ch
 from boxoffice.sources.tables import Tables
