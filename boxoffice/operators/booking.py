@@ -10,6 +10,7 @@ fit, go to a per-event pandas function, and they go there as five narrow numeric
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -164,40 +165,61 @@ def _decide(lines: pd.DataFrame, left: dict[int, int]) -> pd.DataFrame:
     return pd.DataFrame({"request_id": out_ids, "outcome": out})
 
 
-def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
+# Further rounds run while more than this many request lines are still undecided; below it
+# the streamed sequential pass is cheaper than another distributed round.
+TAIL_LINES = 1_000_000
+
+
+def allocate_inventory(t: Tables, valid: DataFrame, max_rounds: int = 4,
+                       tail_lines: int = TAIL_LINES) -> DataFrame:
     """First-come, all-or-nothing allocation of valid requests against tier stock
     (total minus sold). Returns (request_id, outcome 'ok' or 'sold_out').
 
-    1. Demand per (request, tier) meets tier stock; a skew-safe running total per tier in
-       seq order finds, per event, the first request where some tier runs short.
-    2. Every request before that point is accepted: all of them fit together.
-    3. After it, a request asking for more of a tier than was left at that point can never
-       fit and is rejected.
-    4. The rest of each contended event is decided in order by ``_greedy``, which streams the
-       event's lines in batches with a handful of counters as its only state.
+    Demand per (request, tier) meets tier stock, then each round, for every event at once:
+
+    1. a skew-safe running total per tier in seq order finds the event's first request at
+       which some tier runs short (its *break*);
+    2. every request before the break is accepted: all of them fit together;
+    3. the break request itself cannot fit (that is what makes it the break) and is rejected;
+    4. after it, a request asking for more of a tier than is now left can never fit (stock
+       only shrinks) and is rejected.
+
+    The first round always runs; another runs while more than ``tail_lines`` lines are
+    undecided (up to ``max_rounds``), so a hot event's long tail is cut down in parallel
+    before the sequential pass. What remains is decided in order by ``_greedy``, which
+    streams each event's lines in batches with the event's tier counters as its only state.
     """
     demand = (valid.select("request_id", "seq", "event_id", F.explode("items").alias("item"))
               .groupBy("request_id", "seq", "event_id", F.col("item.ticket_type_id").alias("ticket_type_id"))
               .agg(F.sum("item.quantity").cast("bigint").alias("qty")))
-    lines = materialize(demand.join(_tiers(t).select("ticket_type_id", "stock"), "ticket_type_id"))
-    run = running_total(lines, ["ticket_type_id"], "seq", F.col("qty"), "cum")
-    breaks = (run.filter(F.col("cum") > F.col("stock"))
-              .groupBy("event_id").agg(F.min("seq").alias("break_seq")))
-    marked = materialize(lines.join(breaks, "event_id", "left").withColumn(
-        "prefix", F.col("break_seq").isNull() | (F.col("seq") < F.col("break_seq"))))
-    accepted = marked.filter("prefix").select("request_id").distinct().withColumn("outcome", F.lit("ok"))
-    used = (marked.filter("prefix").groupBy("ticket_type_id").agg(F.sum("qty").alias("used")))
-    tail = (marked.filter(~F.col("prefix")).join(used, "ticket_type_id", "left")
-            .withColumn("left", F.col("stock") - F.coalesce("used", F.lit(0))))
-    fits = tail.groupBy("request_id").agg(F.bool_and(F.col("qty") <= F.col("left")).alias("may_fit"))
-    hopeless = fits.filter(~F.col("may_fit")).select("request_id", F.lit("sold_out").alias("outcome"))
-    contenders = (tail.join(fits.filter("may_fit").select("request_id"), "request_id", "left_semi")
-                  .select("event_id", "request_id", "seq", "ticket_type_id", "qty", "left"))
+    columns = ["request_id", "seq", "event_id", "ticket_type_id", "qty", "left"]
+    pending = materialize(demand.join(_tiers(t).select("ticket_type_id", F.col("stock").alias("left")),
+                                      "ticket_type_id").select(*columns))
+    decided = []
+    for round_no in range(max_rounds):
+        if round_no and pending.count() <= tail_lines:
+            break
+        run = running_total(pending, ["ticket_type_id"], "seq", F.col("qty"), "cum")
+        breaks = (run.filter(F.col("cum") > F.col("left"))
+                  .groupBy("event_id").agg(F.min("seq").alias("break_seq")))
+        marked = materialize(pending.join(breaks, "event_id", "left"))
+        before = F.col("break_seq").isNull() | (F.col("seq") < F.col("break_seq"))
+        decided.append(marked.filter(before).select("request_id").distinct()
+                       .withColumn("outcome", F.lit("ok")))
+        decided.append(marked.filter(F.col("seq") == F.col("break_seq")).select("request_id").distinct()
+                       .withColumn("outcome", F.lit("sold_out")))
+        used = marked.filter(before).groupBy("ticket_type_id").agg(F.sum("qty").alias("used"))
+        tail = (marked.filter(F.col("seq") > F.col("break_seq")).join(used, "ticket_type_id", "left")
+                .withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))))
+        fits = tail.groupBy("request_id").agg(F.bool_and(F.col("qty") <= F.col("left")).alias("may_fit"))
+        decided.append(fits.filter(~F.col("may_fit")).select("request_id", F.lit("sold_out").alias("outcome")))
+        pending = materialize(tail.join(fits.filter("may_fit").select("request_id"), "request_id",
+                                        "left_semi").select(*columns))
     # Sorted by (event, seq, tier) within hash partitions of event: the grouped map reuses this
     # partitioning and order, so each event's lines stream to _greedy in arrival order.
-    ordered = contenders.repartition("event_id").sortWithinPartitions("event_id", "seq", "ticket_type_id")
-    decided = ordered.groupBy("event_id").applyInPandas(_greedy, ALLOCATION_SCHEMA)
-    return accepted.unionByName(hopeless).unionByName(decided)
+    ordered = pending.repartition("event_id").sortWithinPartitions("event_id", "seq", "ticket_type_id")
+    decided.append(ordered.groupBy("event_id").applyInPandas(_greedy, ALLOCATION_SCHEMA))
+    return reduce(lambda a, b: a.unionByName(b), decided)
 
 
 def accepted_requests(t: Tables, requests: DataFrame) -> DataFrame:

@@ -38,8 +38,8 @@ def model(reqs, stock):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
-@given(requests_strategy, st.integers(1, 9), st.integers(1, 6))
-def test_allocation_model_and_partitioning(spark, reqs, stock_a, partitions):
+@given(requests_strategy, st.integers(1, 9), st.integers(1, 6), st.sampled_from([0, 1_000_000]))
+def test_allocation_model_and_partitioning(spark, reqs, stock_a, partitions, tail_lines):
     stock = {100: stock_a, 101: 3, 200: 5}
     tiers = spark.createDataFrame([(tid, ev, stock[tid], 0, 20, True) for tid, ev in TIERS],
                                   "id long, event_id long, total_quantity int, sold_quantity int, "
@@ -51,7 +51,7 @@ def test_allocation_model_and_partitioning(spark, reqs, stock_a, partitions):
             for i, (ev, lines) in enumerate(resolved, start=1)]
     valid = spark.createDataFrame(rows, SCHEMAS["booking_requests"]).repartition(partitions)
     t = Tables.of(spark, {"ticket_types": tiers})
-    got = {r.request_id: r.outcome for r in bk.allocate_inventory(t, valid).collect()}
+    got = {r.request_id: r.outcome for r in bk.allocate_inventory(t, valid, tail_lines=tail_lines).collect()}
     assert got == model(resolved, stock)
     taken = {}
     for rid, (_, lines) in enumerate(resolved, start=1):
