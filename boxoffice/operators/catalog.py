@@ -23,6 +23,7 @@ from boxoffice.functions.core import (
     to_utc_datetime,
 )
 from boxoffice.functions.ranking import global_rank
+from boxoffice.functions.keys import keyed
 from boxoffice.sources.tables import Tables
 
 CATALOG_COLUMNS = [
@@ -197,6 +198,7 @@ def featured_events(t: Tables, as_of: str | dt.datetime, n: int = 6) -> DataFram
                     F.row_number().over(Window.orderBy(*order)).cast("int").alias("pos")))
 
 
+@keyed("organizer_id", "organizer_id")
 def managed_events(t: Tables) -> DataFrame:
     """Every event with its active tier count and revenue of bookings whose status is exactly
     'confirmed' (0.00 when none)."""
@@ -223,6 +225,7 @@ def parse_perks(perks: Column) -> Column:
             .otherwise(empty))
 
 
+@keyed("event_id", "event_id")
 def ticket_availability(t: Tables) -> DataFrame:
     """Active tiers with remaining quantity (not clamped), sold-out flag and parsed perks."""
     avail = (F.col("total_quantity") - F.col("sold_quantity")).cast("int")
@@ -316,6 +319,7 @@ def event_detail(t: Tables, n_reviews: int = 5, viewer_id: int | None = None,
         F.coalesce("is_booked", F.lit(False)).alias("is_booked"))
 
 
+@keyed("event_id", "event_id")
 def rating_summary(t: Tables) -> DataFrame:
     """Per event: approved-review mean, count and star histogram; mean and stars NULL when
     there is no approved review. Ratings outside 1..5 count in mean and total only."""

@@ -26,6 +26,7 @@ from boxoffice.functions.core import (
     utc_date,
     utc_month,
 )
+from boxoffice.functions.keys import keyed
 from boxoffice.sources.tables import Tables
 
 def zero_money() -> Column:
@@ -171,6 +172,7 @@ def _with_defaults(base: DataFrame, key: str, parts: list[DataFrame],
     return out.select(key, *[F.coalesce(c, d).alias(c) for c, d in defaults.items()])
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_event_counts(t: Tables) -> DataFrame:
     """Events each organizer or admin owns, any status; 0 when none."""
     return _with_defaults(staff(t), "organizer_id", [_event_counts_by_org(t)],
@@ -181,6 +183,7 @@ def _event_owner(t: Tables) -> DataFrame:
     return t.app_events.select(F.col("id").alias("event_id"), "organizer_id")
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_sales(t: Tables) -> DataFrame:
     """Counted bookings and revenue across each organizer's events (pre-aggregated per
     event, then rolled up to the organizer)."""
@@ -188,12 +191,14 @@ def organizer_sales(t: Tables) -> DataFrame:
                           {"total_bookings": F.lit(0).cast("bigint"), "total_revenue": zero_money()})
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_attendees(t: Tables) -> DataFrame:
     """Active or used tickets across each organizer's events (tickets, not people)."""
     return _with_defaults(staff(t), "organizer_id", [_attendees_by_org(t)],
                           {"total_attendees": F.lit(0).cast("bigint")})
 
 
+@keyed("organizer_id", "organizer_id")
 def event_performance(t: Tables) -> DataFrame:
     """Per event: counted bookings and revenue, used and held tickets, approved-review
     rating and attendance rate. Each fact is aggregated on its own before the joins."""
@@ -222,6 +227,7 @@ def event_performance(t: Tables) -> DataFrame:
     )
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_daily_sales(t: Tables, as_of: str | dt.datetime, days: int = 30) -> DataFrame:
     """Counted bookings and revenue per (organizer, UTC date) over the look-back range.
     Bookings are pre-aggregated per (event, date) before meeting the events table."""
@@ -236,6 +242,7 @@ def organizer_daily_sales(t: Tables, as_of: str | dt.datetime, days: int = 30) -
             .agg(F.sum("n").alias("count"), money_sum("amount").alias("revenue")))
 
 
+@keyed("organizer_id", "organizer_id")
 def ticket_type_breakdown(t: Tables) -> DataFrame:
     """Non-cancelled tickets per (organizer, tier name), names merged case-insensitively and
     shown by their smallest spelling. Tickets are counted per tier before any join."""
@@ -250,6 +257,7 @@ def ticket_type_breakdown(t: Tables) -> DataFrame:
     )
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_sales_series(t: Tables, as_of: str | dt.datetime, days: int = 30) -> DataFrame:
     """Chart series of daily revenue per organizer; an organizer with no sales in range gets
     seven zero days ending on as_of's date. Other gaps are not filled."""
@@ -265,6 +273,7 @@ PERFORMANCE_FIELDS = ["event_id", "title", "bookings", "revenue", "attended_coun
                       "total_tickets", "avg_rating", "attendance_rate"]
 
 
+@keyed("organizer_id", "organizer_id")
 def organizer_dashboard(t: Tables, as_of: str | dt.datetime, days: int = 30) -> DataFrame:
     """One nested row per organizer or admin: totals, per-event performance sorted by event
     id, daily sales sorted by date and the tier-name breakdown sorted by name."""
@@ -328,12 +337,14 @@ def _favorite_by_user(t: Tables) -> DataFrame:
     return best.select("user_id", F.col("best.category").alias("favorite_category"))
 
 
+@keyed("user_id", "user_id")
 def events_attended(t: Tables) -> DataFrame:
     """Distinct events each user holds a used ticket for; 0 when none."""
     return _with_defaults(_users(t), "user_id", [_attended_by_user(t)],
                           {"events_attended": F.lit(0).cast("bigint")})
 
 
+@keyed("user_id", "user_id")
 def upcoming_events(t: Tables, as_of: str | dt.datetime) -> DataFrame:
     """Distinct events, any status, starting strictly after as_of for which the user holds an
     active ticket; tickets of missing events do not count."""
@@ -341,11 +352,13 @@ def upcoming_events(t: Tables, as_of: str | dt.datetime) -> DataFrame:
                           {"upcoming_events": F.lit(0).cast("bigint")})
 
 
+@keyed("user_id", "user_id")
 def total_spent(t: Tables) -> DataFrame:
     """Net amount of each user's counted bookings; 0.00 when none."""
     return _with_defaults(_users(t), "user_id", [_spent_by_user(t)], {"total_spent": zero_money()})
 
 
+@keyed("user_id", "user_id")
 def favorite_category(t: Tables) -> DataFrame:
     """Category of the events with most of the user's counted bookings (ties to the smallest
     category), else 'None yet'. Bookings are counted per (user, event) before the join."""
@@ -353,6 +366,7 @@ def favorite_category(t: Tables) -> DataFrame:
                           {"favorite_category": F.lit("None yet")})
 
 
+@keyed("user_id", "user_id")
 def attendee_dashboard(t: Tables, as_of: str | dt.datetime) -> DataFrame:
     """One row per account: events attended, upcoming events, total spent and favorite
     category, with their defaults."""

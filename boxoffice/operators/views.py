@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from boxoffice.functions.core import to_utc_datetime, utc_date
 from boxoffice.functions.text import trim_space
 from boxoffice.operators.catalog import recent_review_rows
+from boxoffice.functions.keys import keyed
 from boxoffice.sources.tables import Tables
 
 
@@ -27,6 +28,7 @@ def _tiers(t: Tables) -> DataFrame:
                                  F.col("name").alias("ticket_type_name"), "color")
 
 
+@keyed("user_id", "user_id")
 def booking_history(t: Tables) -> DataFrame:
     """Every booking of an existing event, any status, with event title, date and banner and
     its number of tickets of any status (counted per booking before the join)."""
@@ -42,6 +44,7 @@ def booking_history(t: Tables) -> DataFrame:
                     F.coalesce("ticket_count", F.lit(0).cast("bigint")).alias("ticket_count")))
 
 
+@keyed("booking_ref", "refs")
 def booking_detail(t: Tables) -> DataFrame:
     """Nested booking document: event venue fields and its tickets (whose tier exists, by
     ticket id) with tier name and colour; an empty array when none."""
@@ -64,6 +67,7 @@ def booking_detail(t: Tables) -> DataFrame:
                       F.coalesce("tickets", F.array().cast(element)).alias("tickets"))
 
 
+@keyed("user_id", "user_id")
 def ticket_wallet(t: Tables) -> DataFrame:
     """Every ticket whose tier and event exist, with tier, event and venue fields."""
     return (t.tickets.join(_tiers(t), "ticket_type_id").join(_events(t), "event_id")
@@ -72,6 +76,7 @@ def ticket_wallet(t: Tables) -> DataFrame:
                     "venue_city", "banner_url"))
 
 
+@keyed("event_id", "event_id")
 def ticket_manifest(t: Tables) -> DataFrame:
     """Print data per ticket: event, venue line, upper-cased tier, attendee, code and the
     compact JSON payload a scanner reads."""
@@ -111,6 +116,7 @@ def verify_tickets(t: Tables, codes: DataFrame) -> DataFrame:
         F.col("_t.event_title").alias("event_title"))
 
 
+@keyed("id", "user_id")
 def user_profiles(t: Tables) -> DataFrame:
     """Public profile per account without the ban flag, with initials and joining year."""
     return t.app_users.select(
@@ -160,6 +166,7 @@ def audit_access(t: Tables, scans: DataFrame) -> DataFrame:
     return joined.select("scan_id", "actor_id", label.alias("label"))
 
 
+@keyed("event_id", "event_id")
 def review_feed(t: Tables) -> DataFrame:
     """Approved reviews whose reviewer exists, with reviewer name and avatar."""
     users = t.app_users.select(F.col("id").alias("user_id"), F.col("full_name").alias("user_name"),
@@ -169,6 +176,7 @@ def review_feed(t: Tables) -> DataFrame:
                     "comment", "created_at", "user_name", "avatar_url"))
 
 
+@keyed("event_id", "event_id")
 def recent_reviews(t: Tables, n: int = 5) -> DataFrame:
     """The newest ``n`` approved reviews of each event, with their rank."""
     return recent_review_rows(t, n).select(
@@ -194,6 +202,7 @@ def age_label(seconds: Column) -> Column:
     return label.otherwise(F.concat(seconds.cast("string"), F.lit(" seconds ago")))
 
 
+@keyed("user_id", "user_id")
 def notification_feed(t: Tables, as_of: str | dt.datetime, limit: int = 20,
                       offset: int = 0) -> DataFrame:
     """One inbox page per user, newest first (ties by id descending), with an age label.
@@ -207,6 +216,7 @@ def notification_feed(t: Tables, as_of: str | dt.datetime, limit: int = 20,
                     age_label(seconds).alias("age")))
 
 
+@keyed("user_id", "user_id")
 def unread_counts(t: Tables) -> DataFrame:
     """Unread notifications per account and the badge text: NULL at 0, '9+' above 9."""
     unread = (distinct_notifications(t).filter(F.col("is_read") == F.lit(False))

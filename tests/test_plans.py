@@ -28,3 +28,18 @@ def test_flagship_prunes_and_pushes_down(spark, data_root):
     assert "PushedFilters: [In(status, [completed,confirmed])" in plan
     assert "ReadSchema: struct<event_id:bigint,status:string,total_amount:decimal(10,2)>" in plan
     assert "description" not in plan
+
+
+def test_one_key_is_a_pushed_filter(spark, data_root):
+    from boxoffice.operators import dashboards, views
+    from boxoffice.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_root, "sf0.01"))
+    full = dashboards.event_performance(t)
+    some = full.first().organizer_id
+    one = dashboards.event_performance(t, organizer_id=some)
+    assert sorted(one.collect()) == sorted(full.filter(full.organizer_id == some).collect())
+    assert f"EqualTo(organizer_id,{some})" in physical_plan(one)
+    users = [r.user_id for r in views.booking_history(t).limit(3).collect()]
+    picked = views.booking_history(t, user_id=users)
+    assert {r.user_id for r in picked.collect()} == set(users)
