@@ -95,9 +95,10 @@ def create_bookings(spark: SparkSession, folder: str, salt: str,
     outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
 
     ok = outcomes.filter(F.col("outcome") == "ok")
-    reqs = (bk.distinct_requests(requests).drop("payment_method")
-            .join(ok.select("request_id", "booking_id"), "request_id"))
-    priced = bk.price_booking_items(t, reqs)
+    # The accepted requests and their priced lines feed four writes each: compute them once.
+    reqs = materialize(bk.distinct_requests(requests).drop("payment_method")
+                       .join(ok.select("request_id", "booking_id"), "request_id"))
+    priced = materialize(bk.price_booking_items(t, reqs))
     when = F.col("requested_at")
     new_bookings = reqs.drop("booking_id").join(ok, "request_id").select(
         F.col("booking_id").alias("id"), "booking_ref", F.col("actor_id").alias("user_id"), "event_id",
