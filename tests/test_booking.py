@@ -183,3 +183,43 @@ def test_booking_run_matches_sequential_model(spark, data_root, sf):
     assert not bad, list(bad.items())[:5]
     outcomes = {v[0] for v in model.values()}
     assert "ok" in outcomes and "sold_out" in outcomes or sf == "odd"
+
+
+def test_batch_booking_writes_consistent_tables(spark, data_root, tmp_path):
+    from decimal import Decimal
+
+    from boxoffice.operators import integrity
+    from boxoffice.plans.bookings import create_bookings
+
+    folder = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "run")
+    outcomes = create_bookings(spark, folder, "salt", out)
+    ok = outcomes.filter(F.col("outcome") == "ok")
+    t = Tables(spark, folder)
+    new = {name: spark.read.parquet(os.path.join(out, name))
+           for name in ["bookings", "booking_items", "tickets"]}
+    after = t.replace(bookings=t.bookings.unionByName(new["bookings"]),
+                      booking_items=t.booking_items.unionByName(new["booking_items"]),
+                      tickets=t.tickets.unionByName(new["tickets"]),
+                      ticket_types=spark.read.parquet(os.path.join(out, "ticket_types")))
+    assert new["bookings"].count() == ok.count()
+    assert new["tickets"].count() == ok.agg(F.sum("n_tickets")).first()[0]
+    # New rows point only at existing parents and keep every key unique.
+    new_ids = {name: df.select("id") for name, df in new.items()}
+    orphans = integrity.check_foreign_keys(after).filter(
+        F.col("table_name").isin("bookings", "booking_items", "tickets"))
+    for name, ids in new_ids.items():
+        assert orphans.filter(F.col("table_name") == name).join(
+            ids.withColumnRenamed("id", "row_id"), "row_id", "left_semi").count() == 0, name
+    dup_ids = integrity.check_unique(after).filter(F.col("key_name") == "id")
+    assert dup_ids.filter(F.col("table_name").isin("bookings", "booking_items", "tickets")).count() == 0
+    # Lines, tickets and amounts of the new bookings agree.
+    checks = integrity.booking_consistency(after).join(
+        new["bookings"].select(F.col("id").alias("booking_id"), "total_amount"), "booking_id")
+    rows = checks.collect()
+    assert rows and all(r.line_quantity == r.ticket_count for r in rows)
+    assert all(abs(r.expected_total - r.total_amount) <= Decimal("0.01") for r in rows)
+    # Stock moved exactly by the units sold.
+    sold_before = t.ticket_types.agg(F.sum("sold_quantity")).first()[0]
+    sold_after = after.ticket_types.agg(F.sum("sold_quantity")).first()[0]
+    assert sold_after - sold_before == new["booking_items"].agg(F.sum("quantity")).first()[0]
