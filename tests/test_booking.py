@@ -223,3 +223,35 @@ def test_batch_booking_writes_consistent_tables(spark, data_root, tmp_path):
     sold_before = t.ticket_types.agg(F.sum("sold_quantity")).first()[0]
     sold_after = after.ticket_types.agg(F.sum("sold_quantity")).first()[0]
     assert sold_after - sold_before == new["booking_items"].agg(F.sum("quantity")).first()[0]
+
+
+def test_coupon_uses_caps_and_floors(spark):
+    # Made-up event with one tier priced 300.00 and two coupons: a flat one larger than any
+    # cart, allowed two more uses, and a percentage one for another event.
+    from decimal import Decimal
+
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    users = spark.createDataFrame([(1, "A", "a@x.test", "attendee", False)],
+                                  "id long, full_name string, email string, role string, is_banned boolean")
+    events = spark.createDataFrame([(10, "published", 1)], "id long, status string, organizer_id long")
+    tiers = spark.createDataFrame([(100, 10, 50, 0, 10, True, Decimal("300.00"))],
+                                  "id long, event_id long, total_quantity int, sold_quantity int, "
+                                  "max_per_booking int, is_active boolean, price decimal(10,2)")
+    coupons = spark.createDataFrame(
+        [(7, "BIG500", None, "flat", Decimal("500.00"), 3, 1, Decimal("0.00"), True),
+         (8, "THIRD", 99, "percent", Decimal("33.33"), 100, 0, None, True)],
+        "id long, code string, event_id long, discount_type string, discount_value decimal(10,2), "
+        "max_uses int, used_count int, min_booking_amount decimal(10,2), is_active boolean")
+    codes = ["big500", "BIG500", " BIG500", "Big500", "third"]
+    rows = [(i + 1, i + 1, ts, 1, "c", 10, [(100, 1)], [("n", "e")], code, "card")
+            for i, code in enumerate(codes)]
+    reqs = spark.createDataFrame(rows, SCHEMAS["booking_requests"])
+    t = Tables.of(spark, {"app_users": users, "app_events": events, "ticket_types": tiers,
+                          "coupons": coupons, "booking_requests": reqs})
+    accepted = bk.accepted_requests(t, t.booking_requests)
+    gross = bk.request_gross(bk.price_booking_items(t, accepted))
+    got = {r.request_id: (r.coupon_id, r.discount_amount, r.total_amount)
+           for r in bk.apply_coupons(t, accepted, gross).collect()}
+    zero, full = Decimal("0.00"), Decimal("300.00")
+    assert got == {1: (7, Decimal("500.00"), zero), 2: (7, Decimal("500.00"), zero),
+                   3: (None, zero, full), 4: (None, zero, full), 5: (None, zero, full)}
