@@ -14,18 +14,13 @@ REPORT_CLOCK = "2026-10-01 00:00:00"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder: ``spark.boxoffice.outputDir`` if set, else the
-    folder named by ``spark.checkpoint.dir``."""
+    """The cluster's shared work folder: ``spark.boxoffice.outputDir`` if set, else the folder
+    named by ``spark.checkpoint.dir``, else Spark's warehouse folder."""
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value
-    value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value
-    raise RuntimeError(
-        "No shared folder configured: set spark.checkpoint.dir (or spark.boxoffice.outputDir) "
-        "to a location every executor can reach.")
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
@@ -34,7 +29,6 @@ def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(shared_dir(spark), "boxoffice", job, *parts)
 
 
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the SparkContext's checkpoint directory at the shared folder when it has none,
     so ``DataFrame.checkpoint`` cuts lineage into reliable storage."""
