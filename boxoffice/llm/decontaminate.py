@@ -13,7 +13,8 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.llm.words import majority_bits, run_hashes, window_bits, word_hashes
@@ -110,6 +111,17 @@ class Benchmark:
                 for i, (alike, start, size) in sorted(best.items())]
 
 
+def _search_column(sent: Broadcast, threshold: float, radius: int, item_type: str) -> Column:
+
+    @F.pandas_udf(f"array<struct<item: {item_type}, first_word: int, n_words: int, similarity: double>>")
+    def search(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        held = Benchmark(*sent.value, threshold, radius)
+        for batch in batches:
+            yield pd.Series([held.find(text or b"") for text in batch], dtype=object)
+
+    return search("text")
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = SIMILARITY,
                   radius: int = RADIUS, id_col: str = "doc_id", text_col: str = "text",
                   item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
@@ -124,25 +136,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = SIMI
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = size // BLOCK_CHARS + 1
-    columns = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
-    schema = (f"doc {columns.schema['doc'].dataType.simpleString()}, "
-              f"item {items.schema['item'].dataType.simpleString()}, "
-              "first_word int, n_words int, similarity double")
+    item_type = items.schema["item"].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).cast("binary").alias("text"))
     found = None
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).distinct().collect()
         sent = docs.sparkSession.sparkContext.broadcast(
             ([r["item"] for r in rows], [bytes(r["text"] or b"") for r in rows]))
 
-        def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
-            held = Benchmark(*sent.value, threshold, radius)
-            for batch in batches:
-                yield pd.DataFrame(
-                    [(doc, *hit) for doc, text in zip(batch["doc"], batch["text"]) if text
-                     for hit in held.find(text)],
-                    columns=["doc", "item", "first_word", "n_words", "similarity"])
-
-        part = columns.mapInPandas(search, schema)
+        part = texts.select("doc", F.inline(_search_column(sent, threshold, radius, item_type)))
         found = part if found is None else found.unionByName(part)
     return found.select(F.col("doc").alias(id_col), F.col("item").alias(item_col),
                         "first_word", "n_words", "similarity")

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from boxoffice.llm import quality
 from boxoffice.llm.decontaminate import find_passages
 from boxoffice.llm.labelled import label_documents, marking_stems
+from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import sampling_rates
+from boxoffice.llm.repeated_bytes import remove_repeated
+from boxoffice.llm.resample import resample
 from boxoffice.llm.sharding import number_slots, shard_column
 from boxoffice.llm.simhash import near_duplicates
-from boxoffice.llm.tables import keep, read_table
+from boxoffice.llm.tables import keep, read_table, work_folder
+from boxoffice.llm.warc import read_archive, write_archive
 
 SHARDS = 8
 
@@ -69,3 +73,31 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and similarity."""
     return find_passages(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, read the archives back and describe every record."""
+    folder = work_folder(spark, "archives")
+    index = write_archive(read_table(spark, sf_dir, "pages"), folder)
+    return read_archive(spark, folder, index).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def document_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Importance weight of every document for clean text, and the draw of as large a share of
+    them as is clean among the labelled documents."""
+    labelled = keep(labelled_domains(spark, sf_dir))
+    clean = labelled.filter("domain = 'clean'")
+    return resample(read_table(spark, sf_dir, "documents"), clean, clean.count() / max(labelled.count(), 1))
+
+
+def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs across documents."""
+    return drop_recurring_lines(read_table(spark, sf_dir, "documents"))
+
+
+def document_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that occur earlier."""
+    return remove_repeated(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
