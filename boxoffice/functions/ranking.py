@@ -11,13 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxoffice.plans.runtime import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name``: 1-based position of each row in ``order`` (which must be a total order,
-    so ties are broken by a key)."""
-    ranked = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    so ties are broken by a key).
+
+    The sorted rows are computed once and kept: sorting them again for the partition sizes
+    could draw other partition boundaries, and ranks would repeat.
+    """
+    ranked = materialize(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
     sizes = ranked.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
