@@ -21,6 +21,10 @@ from boxoffice.llm.tables import keep
 
 LENGTH = 100
 RUN = 32
+# Places of a run in a string.
+SPAN = LENGTH - RUN + 1
+# Neighbouring strings that are compared together before they are compared one by one.
+BLOCK = 16
 
 LONGS, INTS = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
 
@@ -29,20 +33,25 @@ _BYTES = np.random.default_rng(32).integers(0, 1 << 64, 256, np.uint64)
 _STEPS = np.random.default_rng(33).integers(0, 1 << 63, 8, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def cut_segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, first start and number of strings of each segment of a text."""
-    count = len(data) - LENGTH + 1
-    if count < 1:
-        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+def hash_runs(data: bytes) -> np.ndarray:
+    """Hash of the ``RUN`` bytes from every place of a text that is at least that long."""
     runs = _BYTES[np.frombuffer(data, np.uint8)]
     size = 1
     while size < RUN:
         runs = runs[:-size] * _STEPS[size.bit_length()] + runs[size:]
         size *= 2
     runs ^= runs >> np.uint64(31)
-    runs *= _STEPS[0]
+    return runs * _STEPS[0]
+
+
+def cut_segments(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, first start and number of strings of each segment of a text."""
+    count = len(data) - LENGTH + 1
+    if count < 1:
+        return np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int32)
+    runs = hash_runs(data)
     own = runs[:count]
-    span = LENGTH - RUN + 1
+    span = SPAN
     size = 1
     while 2 * size <= span:
         runs = np.minimum(runs[:-size], runs[size:])
@@ -70,17 +79,18 @@ def _segments(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["anchor", "content", "start", "size"], dtype=object)
 
 
-@F.pandas_udf(T.StructType().add("anchor", LONGS).add("string", LONGS).add("start", INTS))
-def _strings(texts: pd.Series, segments: pd.Series) -> pd.DataFrame:
-    """All strings of the given segments of a text."""
+@F.pandas_udf(T.StructType().add("anchor", LONGS).add("start", INTS).add("size", INTS).add("run", INTS)
+              .add("piece", T.ArrayType(T.BinaryType())))
+def _pieces(texts: pd.Series, segments: pd.Series) -> pd.DataFrame:
+    """The bytes of the given segments of a text, and where in them the anchor's run begins."""
     rows = []
     for text, found in zip(texts, segments):
-        anchor = np.repeat([s["anchor"] for s in found], [s["size"] for s in found])
-        start = np.concatenate([np.arange(s["start"], s["start"] + s["size"]) for s in found])
-        string = np.fromiter((xxhash.xxh3_64_intdigest(text[i:i + LENGTH]) for i in start.tolist()),
-                             np.uint64, len(start))
-        rows.append((anchor, string.view(np.int64), start.astype(np.int32)))
-    return pd.DataFrame(rows, columns=["anchor", "string", "start"], dtype=object)
+        anchor, start, size = (np.array([s[k] for s in found], np.int64) for k in ("anchor", "start", "size"))
+        near = hash_runs(text)[start[:, None] + np.arange(SPAN)]
+        run = (near == anchor.view(np.uint64)[:, None]).argmax(axis=1)
+        rows.append((anchor, start.astype(np.int32), size.astype(np.int32), run.astype(np.int32),
+                     [text[i:i + n + LENGTH - 1] for i, n in zip(start.tolist(), size.tolist())]))
+    return pd.DataFrame(rows, columns=["anchor", "start", "size", "run", "piece"], dtype=object)
 
 
 @F.pandas_udf(T.StructType().add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
@@ -102,6 +112,31 @@ def _cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept"])
 
 
+def _single_strings(pieces: DataFrame) -> DataFrame:
+    """``anchor``, ``string`` (a hash), ``id`` and ``start`` of the strings in ``pieces`` that may
+    have an equal.
+
+    Equal strings have the anchor's run at the same offset. Offsets are put into blocks; strings
+    of a block share all but ``BLOCK`` - 1 of their bytes, and only blocks that agree in these are
+    taken apart.
+    """
+    first, last = (F.floor(x / BLOCK).cast("int") for x in (F.col("run") - F.col("size") + 1, F.col("run")))
+    blocks = pieces.select(
+        "id", "anchor", "start", "size", "run", "piece",
+        F.explode(F.sequence(first, last)).alias("block"))
+    core = F.col("piece").substr(F.col("run") - F.col("block") * BLOCK + 1, F.lit(LENGTH - BLOCK + 1))
+    low = F.greatest(F.lit(0), F.col("run") - F.col("block") * BLOCK - (BLOCK - 1))
+    high = F.least(F.col("size") - 1, F.col("run") - F.col("block") * BLOCK)
+    cored = blocks.select("id", "anchor", (F.col("start") + low).alias("start"), (high - low).alias("more"),
+                          F.col("piece").substr(low + 1, high - low + LENGTH).alias("piece"),
+                          F.xxhash64("anchor", "block", core).alias("core"))
+    again = keep(cored.groupBy("core").count().filter("count > 1").select("core"))
+    return (cored.join(again, "core", "left_semi")
+            .select("id", "anchor", "start", "piece", F.explode(F.sequence(F.lit(0), "more")).alias("i"))
+            .select("anchor", F.xxhash64(F.col("piece").substr(F.col("i") + 1, F.lit(LENGTH))).alias("string"),
+                    "id", (F.col("start") + F.col("i")).alias("start")))
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``id``, ``start`` and ``stop`` of stretches whose strings all start earlier too, for the
     columns ``id`` and ``data`` (binary). Stretches may overlap."""
@@ -118,8 +153,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     differing = keep(first.groupBy("anchor").count().filter("count > 1").select("anchor"))
     borders = keep(first.join(differing, "anchor", "left_semi").groupBy(F.col("first.id").alias("id")).agg(
         F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "size")).alias("segments")))
-    strings = keep(texts.join(borders, "id").select("id", _strings("data", "segments").alias("s"))
-                   .select("id", F.inline(F.arrays_zip("s.anchor", "s.string", "s.start"))))
+    pieces = keep(texts.join(borders, "id").select("id", _pieces("data", "segments").alias("s")).select(
+        "id", F.inline(F.arrays_zip("s.anchor", "s.start", "s.size", "s.run", "s.piece"))))
+    strings = keep(_single_strings(pieces))
     earliest = keep(strings.groupBy("anchor", "string").agg(
         F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
     single = (strings.join(earliest, ["anchor", "string"]).filter(F.struct("id", "start") > F.col("first"))

@@ -27,6 +27,10 @@ def keep(df: DataFrame) -> DataFrame:
     and a join on the result gets shuffles of its own, which Spark can split where a key is
     hot. The files stay in the work folder, as Spark's own checkpoints do.
     """
-    path = work_folder(df.sparkSession, "tables")
+    spark = df.sparkSession
+    path = work_folder(spark, "tables")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    # Spark deletes a finished job's shuffle files when the driver collects its garbage, which on
+    # a large heap is long after they are of use.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(df.schema).parquet(path)
