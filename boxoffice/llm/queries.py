@@ -11,6 +11,7 @@ from boxoffice.llm.decontaminate import find_passages
 from boxoffice.llm.labelled import label_documents, marking_stems
 from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import sampling_rates
+from boxoffice.llm.passages import repeated_passages
 from boxoffice.llm.repeated_bytes import remove_repeated
 from boxoffice.llm.resample import resample
 from boxoffice.llm.sharding import number_slots, shard_column
@@ -101,3 +102,8 @@ def document_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that occur earlier."""
     return remove_repeated(read_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly repeat an earlier document's."""
+    return repeated_passages(read_table(spark, sf_dir, "documents"))
