@@ -1,18 +1,14 @@
 """Bulk booking: cart quotes, validation, first-come allocation of tier stock, pricing,
 coupons with limited uses, ticket issue, counter updates and the end-to-end batch job.
 
-Requests take effect in ``seq`` (arrival) order. Everything but the contended tail of the
-allocation is plain DataFrame work: joins, grouped aggregates and skew-safe running totals.
-Only requests that arrive after an event's stock first runs short, and that could still
-fit, go to a per-event pandas function, and they go there as five narrow numeric columns.
+Requests take effect in ``seq`` (arrival) order. All of it is DataFrame work: joins, grouped
+aggregates and skew-safe running totals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,56 +118,7 @@ def validate_bookings(t: Tables, requests: DataFrame) -> DataFrame:
                                          "reason")
 
 
-ALLOCATION_SCHEMA = "request_id long, outcome string"
-
-
-def _greedy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sequential first-come allocation within one event, streamed: the event's lines arrive
-    in batches already sorted by (seq, tier), so memory holds one batch and the event's few
-    tier counters, however many requests the event has. A request is accepted only if every
-    tier it asks for still has its quantity left; otherwise it takes nothing. Lines of a
-    request cut by a batch boundary are carried into the next batch."""
-    left: dict[int, int] = {}
-    carry = None
-    last_seq = None
-    for batch in batches:
-        if carry is not None:
-            batch = pd.concat([carry, batch], ignore_index=True)
-        seqs = batch["seq"].to_numpy()
-        if len(seqs) and ((seqs[1:] < seqs[:-1]).any() or (last_seq is not None and seqs[0] < last_seq)):
-            raise ValueError("allocation input is not in arrival order")
-        cut = batch["seq"] == batch["seq"].iloc[-1]
-        carry, batch = batch[cut], batch[~cut]
-        if batch.empty:
-            continue
-        last_seq = int(batch["seq"].iloc[-1])
-        yield _decide(batch, left)
-    if carry is not None and not carry.empty:
-        yield _decide(carry, left)
-
-
-def _decide(lines: pd.DataFrame, left: dict[int, int]) -> pd.DataFrame:
-    for tier, stock in zip(lines["ticket_type_id"], lines["left"]):
-        left.setdefault(int(tier), int(stock))
-    out_ids, out = [], []
-    for _, group in lines.groupby("seq", sort=True):
-        need = dict(zip(group["ticket_type_id"].astype("int64"), group["qty"].astype("int64")))
-        ok = all(q <= left[int(tier)] for tier, q in need.items())
-        if ok:
-            for tier, q in need.items():
-                left[int(tier)] -= int(q)
-        out_ids.append(int(group["request_id"].iloc[0]))
-        out.append("ok" if ok else "sold_out")
-    return pd.DataFrame({"request_id": out_ids, "outcome": out})
-
-
-# Further rounds run while more than this many request lines are still undecided; below it
-# the streamed sequential pass is cheaper than another distributed round.
-TAIL_LINES = 1_000_000
-
-
-def allocate_inventory(t: Tables, valid: DataFrame, max_rounds: int = 4,
-                       tail_lines: int = TAIL_LINES) -> DataFrame:
+def allocate_inventory(t: Tables, valid: DataFrame) -> DataFrame:
     """First-come, all-or-nothing allocation of valid requests against tier stock
     (total minus sold). Returns (request_id, outcome 'ok' or 'sold_out').
 
@@ -184,10 +131,9 @@ def allocate_inventory(t: Tables, valid: DataFrame, max_rounds: int = 4,
     4. after it, a request asking for more of a tier than is now left can never fit (stock
        only shrinks) and is rejected.
 
-    The first round always runs; another runs while more than ``tail_lines`` lines are
-    undecided (up to ``max_rounds``), so a hot event's long tail is cut down in parallel
-    before the sequential pass. What remains is decided in order by ``_greedy``, which
-    streams each event's lines in batches with the event's tier counters as its only state.
+    Rounds run until nothing is undecided. They end: whatever outlives a break asks for less
+    of the tier that ran short than the rejected request did, so the largest open demand on
+    that tier falls each time, and it is bounded by the limit per booking.
     """
     demand = (valid.select("request_id", "seq", "event_id", F.explode("items").alias("item"))
               .groupBy("request_id", "seq", "event_id", F.col("item.ticket_type_id").alias("ticket_type_id"))
@@ -195,10 +141,8 @@ def allocate_inventory(t: Tables, valid: DataFrame, max_rounds: int = 4,
     columns = ["request_id", "seq", "event_id", "ticket_type_id", "qty", "left"]
     pending = materialize(demand.join(_tiers(t).select("ticket_type_id", F.col("stock").alias("left")),
                                       "ticket_type_id").select(*columns))
-    decided = []
-    for round_no in range(max_rounds):
-        if round_no and pending.count() <= tail_lines:
-            break
+    decided = [pending.limit(0).select("request_id", F.lit("ok").alias("outcome"))]
+    while not pending.isEmpty():
         run = running_total(pending, ["ticket_type_id"], "seq", F.col("qty"), "cum")
         breaks = (run.filter(F.col("cum") > F.col("left"))
                   .groupBy("event_id").agg(F.min("seq").alias("break_seq")))
@@ -215,10 +159,6 @@ def allocate_inventory(t: Tables, valid: DataFrame, max_rounds: int = 4,
         decided.append(fits.filter(~F.col("may_fit")).select("request_id", F.lit("sold_out").alias("outcome")))
         pending = materialize(tail.join(fits.filter("may_fit").select("request_id"), "request_id",
                                         "left_semi").select(*columns))
-    # Sorted by (event, seq, tier) within hash partitions of event: the grouped map reuses this
-    # partitioning and order, so each event's lines stream to _greedy in arrival order.
-    ordered = pending.repartition("event_id").sortWithinPartitions("event_id", "seq", "ticket_type_id")
-    decided.append(ordered.groupBy("event_id").applyInPandas(_greedy, ALLOCATION_SCHEMA))
     return reduce(lambda a, b: a.unionByName(b), decided)
 
 

@@ -217,9 +217,13 @@ def managed_events(t: Tables) -> DataFrame:
 def parse_perks(perks: Column) -> Column:
     """Perks text as an array of strings: a JSON array gives its elements in order; malformed
     text or JSON that is not an array gives an empty array; NULL and '' give NULL."""
-    parsed = F.from_json(perks, T.ArrayType(T.StringType()), {"mode": "PERMISSIVE"})
-    is_array = F.ltrim(perks).startswith("[")
-    empty = F.array().cast(T.ArrayType(T.StringType()))
+    strings = T.ArrayType(T.StringType())
+    # Read as the only element of an outer array, so text behind the array makes it malformed.
+    outer = F.from_json(F.concat(F.lit("["), perks, F.lit("]")), T.ArrayType(strings),
+                        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    parsed = F.when(F.size(outer) == 1, F.get(outer, 0))
+    is_array = perks.rlike(r"^\s*\[")
+    empty = F.array().cast(strings)
     return (F.when(perks.isNull() | (perks == ""), F.lit(None).cast(T.ArrayType(T.StringType())))
             .when(is_array & parsed.isNotNull(), parsed)
             .otherwise(empty))

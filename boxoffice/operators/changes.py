@@ -22,6 +22,8 @@ from boxoffice.functions.core import OPEN_STATUSES, as_timestamp, nonempty
 from boxoffice.functions.text import slug_base, trim_space
 from boxoffice.operators import notifications as notes
 from boxoffice.operators.booking import next_ids
+from boxoffice.operators.catalog import parse_perks
+from boxoffice.plans.runtime import materialize
 from boxoffice.sources.tables import Tables, conform
 
 # Roles that may register themselves.
@@ -47,6 +49,8 @@ def _actors(t: Tables, name: str = "actor_id") -> DataFrame:
 
 
 def with_actor(t: Tables, requests: DataFrame, name: str = "actor_id") -> DataFrame:
+    if "requested_at" not in requests.columns:
+        requests = requests.withColumn("requested_at", F.lit(None).cast("timestamp"))
     return (requests.join(_actors(t, name), name, "left")
             .withColumn("actor_known", F.coalesce("actor_known", F.lit(False)))
             .withColumn("actor_banned", F.coalesce("actor_banned", F.lit(False))))
@@ -68,6 +72,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _inbox(t: Tables, messages: DataFrame) -> DataFrame:
+    """Messages as rows of the notifications table, with ids above the present ones."""
+    rows = next_ids(messages.withColumn("icon", F.lit("🔔")), t.notifications, [F.col("source_id").asc()], "id")
+    return conform(rows, "notifications")
+
+
+def _first_allowed(r: DataFrame, key: str) -> DataFrame:
+    """Turn the outcome 'ok' into 'repeat' for all but the first such request per ``key``."""
+    first = r.filter(F.col("outcome") == "ok").groupBy(key).agg(F.min(_order(r)).alias("_first"))
+    repeat = (F.col("outcome") == "ok") & (_order(r) > F.col("_first"))
+    return r.join(first, key, "left").withColumn("outcome", F.when(repeat, F.lit("repeat")).otherwise(F.col("outcome")))
+
+
+def _or_gone() -> Column:
+    """The outcome, where a repeated deletion no longer finds its row."""
+    return F.when(F.col("outcome") == "repeat", F.lit("not_found")).otherwise(F.col("outcome")).alias("outcome")
+
+
+def _order(r: DataFrame) -> Column:
+    return F.col("seq") if "seq" in r.columns else F.lit(0)
+
+
 def _count(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
@@ -101,7 +127,8 @@ def register_users(t: Tables, req: DataFrame, brand: str) -> Change:
         "id", "full_name", "email", "role", "phone", "organization_name",
         F.lit(True).alias("is_verified"), F.lit(False).alias("is_banned"),
         F.lit(0).alias("total_points"), F.col("requested_at").alias("created_at"))
-    welcome = notes.welcome(new_users.withColumn("user_id", F.col("id")), brand)
+    new_users = materialize(new_users)
+    welcome = _inbox(t, notes.welcome(new_users.withColumn("user_id", F.col("id")), brand, "created_at"))
     return Change(outcomes, {"app_users": t.app_users.unionByName(conform(new_users, "app_users"))},
                   {"notifications": welcome})
 
@@ -109,23 +136,35 @@ def register_users(t: Tables, req: DataFrame, brand: str) -> Change:
 # ---------------------------------------------------------------- events
 
 
-def assign_slugs(rows: DataFrame, held: DataFrame | None = None) -> DataFrame:
-    """Slug per new event (id order): the first row with a given base gets the base, later
-    ones base-id; a result already held (by an existing event or an earlier row) is NULL."""
+def assign_slugs(rows: DataFrame) -> DataFrame:
+    """Slug per new event (id order) where none is held before: the first row with a given base
+    gets the base, later ones base-id; a result held by an earlier row is NULL."""
     based = rows.select("id", slug_base(F.col("title")).alias("_base"))
     first = based.groupBy("_base").agg(F.min("id").alias("_first"))
     cand = based.join(first, "_base").select(
         "id", F.when(F.col("id") == F.col("_first"), F.col("_base"))
-        .otherwise(F.concat(F.col("_base"), F.lit("-"), F.col("id").cast("string"))).alias("_cand"))
+        .otherwise(F.concat("_base", F.lit("-"), F.col("id").cast("string"))).alias("_cand"))
     holder = cand.groupBy("_cand").agg(F.min("id").alias("_holder"))
-    out = cand.join(holder, "_cand")
-    if held is not None:
-        out = out.join(held.select(F.col("slug").alias("_cand"), F.lit(True).alias("_held"))
-                       .dropDuplicates(["_cand"]), "_cand", "left")
-    else:
-        out = out.withColumn("_held", F.lit(None).cast("boolean"))
-    ok = (F.col("id") == F.col("_holder")) & F.col("_held").isNull()
-    return out.select("id", F.when(ok, F.col("_cand")).alias("slug"))
+    return cand.join(holder, "_cand").select(
+        "id", F.when(F.col("id") == F.col("_holder"), F.col("_cand")).alias("slug"))
+
+
+def free_slugs(rows: DataFrame, held: DataFrame) -> DataFrame:
+    """A slug for every new event that neither an event in ``held`` nor another new one has. A
+    slug that is taken gets the event's id, again if that is taken too."""
+    taken = held.select("slug").distinct()
+    slugs = assign_slugs(rows).join(rows.select("id", slug_base(F.col("title")).alias("_base")), "id").select(
+        "id", F.coalesce("slug", F.concat("_base", F.lit("-"), F.col("id").cast("string"), F.lit("-"),
+                                          F.col("id").cast("string"))).alias("slug"))
+    done = []
+    while True:
+        slugs = materialize(slugs)
+        clash = slugs.join(taken, "slug", "left_semi")
+        done.append(slugs.join(taken, "slug", "left_anti").select("id", "slug"))
+        if clash.isEmpty():
+            return _union(done)
+        taken = taken.unionByName(done[-1].select("slug"))
+        slugs = clash.select("id", F.concat("slug", F.lit("-"), F.col("id").cast("string")).alias("slug"))
 
 
 def create_events(t: Tables, req: DataFrame) -> Change:
@@ -155,12 +194,13 @@ def create_events(t: Tables, req: DataFrame) -> Change:
     for k, v in fields.items():
         accepted = accepted.withColumn(k, v)
     new = next_ids(accepted.drop("id"), t.app_events, [F.col("seq").asc()], "id")
-    slugs = assign_slugs(new, t.app_events)
+    new = materialize(new)
+    slugs = free_slugs(new, t.app_events)
     new = (new.drop("slug").join(slugs, "id")
            .withColumn("organizer_id", F.col("actor_id"))
            .withColumn("is_featured", F.lit(False))
            .withColumn("created_at", F.col("requested_at")).withColumn("updated_at", F.col("requested_at")))
-    events = t.app_events.unionByName(conform(new.filter(F.col("slug").isNotNull()), "app_events"))
+    events = t.app_events.unionByName(conform(new, "app_events"))
     return Change(outcomes, {"app_events": events})
 
 
@@ -204,7 +244,7 @@ def patch_events(t: Tables, req: DataFrame) -> Change:
     patched = patched.join(stamp, "event_id", "left")
     old = t.app_events.select(F.col("id").alias("event_id"), F.col("title").alias("_was"))
     patched = patched.join(old, "event_id", "left")
-    retitled = F.col("_at").isNotNull() & F.col("title").isNotNull() & ~F.col("title").eqNullSafe(F.col("_was"))
+    retitled = F.col("title").isNotNull() & ~F.col("title").eqNullSafe(F.col("_was"))
     patched = patched.withColumn("_retitled", retitled).withColumn("_base", slug_base(F.col("title")))
     # A new base is taken when another event already holds it, or when an event with a lower
     # id is retitled to the same base in this batch; then the event's id is appended.
@@ -230,14 +270,15 @@ def toggle_published(t: Tables, req: DataFrame) -> Change:
                                  F.col("status").alias("_status")).dropDuplicates(["event_id"])
     r = with_actor(t, req).join(owners, "event_id")
     counted = r.filter(may_manage(F.col("_owner")))
-    k = counted.groupBy("event_id", "_status").agg(F.count(F.lit(1)).alias("toggles"))
+    k = counted.groupBy("event_id", "_status").agg(F.count(F.lit(1)).alias("toggles"),
+                                                     F.max("requested_at").alias("_at"))
     began = F.coalesce(F.col("_status") == "published", F.lit(False))
     odd = (F.col("toggles") % 2) == 1
     status = F.when(began != odd, F.lit("published")).otherwise(F.lit("draft"))
     out = k.select("event_id", "toggles", status.alias("status"))
-    events = (t.app_events.join(out.select(F.col("event_id").alias("id"), F.col("status").alias("_new")),
-                                "id", "left")
-              .withColumn("status", F.coalesce("_new", "status")).drop("_new"))
+    events = (t.app_events.join(k.select(F.col("event_id").alias("id"), status.alias("_new"), "_at"), "id", "left")
+              .withColumn("status", F.coalesce("_new", "status"))
+              .withColumn("updated_at", F.coalesce("_at", "updated_at")).drop("_new", "_at"))
     return Change(out, {"app_events": events})
 
 
@@ -247,19 +288,20 @@ def toggle_featured(t: Tables, req: DataFrame) -> Change:
         .dropDuplicates(["event_id"])
     r = with_actor(t, req).join(flags, "event_id")
     counted = r.filter(F.col("actor_known") & ~F.col("actor_banned") & _is("admin"))
-    k = counted.groupBy("event_id", "_flag").agg(F.count(F.lit(1)).alias("toggles"))
+    k = counted.groupBy("event_id", "_flag").agg(F.count(F.lit(1)).alias("toggles"),
+                                                     F.max("requested_at").alias("_at"))
     flag = F.coalesce("_flag", F.lit(False)) != ((F.col("toggles") % 2) == 1)
     out = k.select("event_id", "toggles", flag.alias("is_featured"))
-    events = (t.app_events.join(out.select(F.col("event_id").alias("id"), F.col("is_featured").alias("_new")),
-                                "id", "left")
-              .withColumn("is_featured", F.coalesce("_new", "is_featured")).drop("_new"))
+    events = (t.app_events.join(k.select(F.col("event_id").alias("id"), flag.alias("_new"), "_at"), "id", "left")
+              .withColumn("is_featured", F.coalesce("_new", "is_featured"))
+              .withColumn("updated_at", F.coalesce("_at", "updated_at")).drop("_new", "_at"))
     return Change(out, {"app_events": events})
 
 
 def cancel_events(t: Tables, req: DataFrame) -> Change:
-    """Cancel events: refused ('forbidden') for a missing or banned actor or one who is neither
-    the owner nor an admin. Otherwise the event's pending or confirmed bookings are cancelled
-    and refunded, and if there was at least one, its active tickets are cancelled; one
+    """Cancel events and what was booked for them: refused ('forbidden') for a missing or banned actor or one who is neither
+    the owner nor an admin. Otherwise the event's status becomes 'cancelled', its pending or confirmed
+    bookings are cancelled and refunded, and if there was at least one, its active tickets are cancelled; one
     notification per cancelled booking. Stock and coupon uses are unchanged. Only the first
     allowed request per event acts; a repeat changes nothing."""
     owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner"),
@@ -269,7 +311,7 @@ def cancel_events(t: Tables, req: DataFrame) -> Change:
                & (_is("admin") | F.coalesce(F.col("_owner") == F.col("actor_id"), F.lit(False))))
     r = r.withColumn("_allowed", allowed)
     first = r.filter("_allowed").groupBy("event_id").agg(F.min("seq").alias("_first"))
-    acting = r.join(first, "event_id").filter(F.col("seq") == F.col("_first")).select("event_id", "_title")
+    acting = r.join(first, "event_id").filter(F.col("seq") == F.col("_first")).select("event_id", "_title", "requested_at")
     open_bookings = (t.bookings.filter(F.col("status").isin(*OPEN_STATUSES))
                      .join(acting.select("event_id"), "event_id", "left_semi"))
     per_event = _count(open_bookings, "event_id", "bookings_cancelled")
@@ -285,31 +327,39 @@ def cancel_events(t: Tables, req: DataFrame) -> Change:
         F.when(acts, F.coalesce("bookings_cancelled", zero)).otherwise(zero).alias("bookings_cancelled"),
         F.when(acts, F.coalesce("tickets_cancelled", zero)).otherwise(zero).alias("tickets_cancelled"),
         F.when(acts, F.coalesce("bookings_cancelled", zero)).otherwise(zero).alias("notifications"))
-    hit = open_bookings.select(F.col("id").alias("_bid"), F.lit(True).alias("_hit"))
-    bookings = (t.bookings.join(hit, F.col("id") == F.col("_bid"), "left")
-                .withColumn("status", F.when(F.col("_hit"), F.lit("cancelled")).otherwise(F.col("status")))
-                .withColumn("payment_status", F.when(F.col("_hit"), F.lit("refunded")).otherwise(F.col("payment_status")))
-                .drop("_bid", "_hit"))
-    tick_hit = active.select(F.col("id").alias("_tid"), F.lit(True).alias("_hit"))
-    tickets = (t.tickets.join(tick_hit, F.col("id") == F.col("_tid"), "left")
-               .withColumn("status", F.when(F.col("_hit"), F.lit("cancelled")).otherwise(F.col("status")))
-               .drop("_tid", "_hit"))
+    at = acting.select("event_id", F.col("requested_at").alias("_at"), F.lit(True).alias("_hit"))
+    open_now = F.col("_hit") & F.col("status").isin(*OPEN_STATUSES)
+    cancelled = F.lit("cancelled")
+    bookings = (t.bookings.join(at, "event_id", "left")
+                .withColumn("payment_status", F.when(open_now, F.lit("refunded")).otherwise(F.col("payment_status")))
+                .withColumn("updated_at", F.when(open_now, F.coalesce("_at", "updated_at")).otherwise(F.col("updated_at")))
+                .withColumn("status", F.when(open_now, cancelled).otherwise(F.col("status"))))
+    ticket_hit = hit_events.withColumn("_hit", F.lit(True))
+    tickets = (t.tickets.join(ticket_hit, "event_id", "left")
+               .withColumn("status", F.when(F.col("_hit") & (F.col("status") == "active"), cancelled)
+                           .otherwise(F.col("status"))))
+    events = (t.app_events.join(at.withColumnRenamed("event_id", "id"), "id", "left")
+              .withColumn("status", F.when(F.col("_hit"), cancelled).otherwise(F.col("status")))
+              .withColumn("updated_at", F.coalesce("_at", "updated_at")))
     messages = notes.event_cancelled(open_bookings.join(
-        acting.select("event_id", F.col("_title").alias("title")), "event_id"))
-    return Change(outcomes, {"bookings": bookings, "tickets": tickets}, {"notifications": messages})
+        acting.select("event_id", F.col("_title").alias("title"), F.col("requested_at").alias("cancelled_at")),
+        "event_id"), "cancelled_at")
+    return Change(outcomes, {"app_events": conform(events, "app_events"), "bookings": conform(bookings, "bookings"),
+                             "tickets": conform(tickets, "tickets")}, {"notifications": _inbox(t, messages)})
 
 
 def delete_events(t: Tables, req: DataFrame) -> Change:
-    """Admin deletion: 'forbidden' unless the actor is a known admin, 'in_use' while any booking
-    or ticket points at the event; otherwise the event goes with its tiers, its own coupons
-    (global ones stay), reviews and bookmarks. An unknown id succeeds and removes nothing."""
+    """Admin deletion: 'forbidden' unless the actor is a known, unbanned admin, 'in_use' while any
+    booking, ticket or waitlist entry points at the event; otherwise the event goes with its tiers, its own coupons
+    (global ones stay), reviews and bookmarks. An unknown id, or one that an
+    earlier request deleted, succeeds and removes nothing."""
     r = with_actor(t, req)
-    used = t.bookings.select("event_id").unionByName(t.tickets.select("event_id")).distinct() \
+    used = _union([t[x].select("event_id") for x in ("bookings", "tickets", "waitlist")]).distinct() \
         .withColumn("_used", F.lit(True))
     r = r.join(used, "event_id", "left")
-    outcome = (F.when(~(F.col("actor_known") & _is("admin")), F.lit("forbidden"))
+    outcome = (F.when(~(F.col("actor_known") & ~F.col("actor_banned") & _is("admin")), F.lit("forbidden"))
                .when(F.col("_used").isNotNull(), F.lit("in_use")).otherwise(F.lit("ok")))
-    r = r.withColumn("outcome", outcome)
+    r = _first_allowed(r.withColumn("outcome", outcome), "event_id")
     gone = r.filter(F.col("outcome") == "ok").select("event_id").distinct()
     children = {"ticket_types": "tiers_removed", "coupons": "coupons_removed",
                 "reviews": "reviews_removed", "saved_events": "saved_removed"}
@@ -320,22 +370,16 @@ def delete_events(t: Tables, req: DataFrame) -> Change:
         removed = t[table].join(gone, "event_id", "left_semi")
         outcomes = outcomes.join(_count(removed, "event_id", name), "event_id", "left")
         tables[table] = t[table].join(gone, "event_id", "left_anti")
-    outcomes = outcomes.select("event_id", "outcome", *[
-        F.when(F.col("outcome") == "ok", F.coalesce(name, zero)).otherwise(zero).alias(name)
-        for name in children.values()])
+    outcomes = outcomes.select(
+        "event_id", F.when(F.col("outcome") == "repeat", F.lit("ok")).otherwise(F.col("outcome")).alias("outcome"),
+        *[F.when(F.col("outcome") == "ok", F.coalesce(name, zero)).otherwise(zero).alias(name)
+          for name in children.values()])
     return Change(outcomes, tables)
 
 
 # ---------------------------------------------------------------- tiers
 
 
-def parse_perk_list(perks: Column) -> Column:
-    """Perks text parsed as a JSON array of strings; anything else is an empty array."""
-    parsed = F.from_json(perks, T.ArrayType(T.StringType()))
-    empty = F.array().cast(T.ArrayType(T.StringType()))
-    return F.when(F.ltrim(perks).startswith("[") & parsed.isNotNull(), parsed).otherwise(empty)
-
-
 def create_ticket_types(t: Tables, req: DataFrame) -> Change:
     """New tiers on existing events by their manager: 'not_found', 'forbidden' or 'ok' with
     falsy defaults (price 0.00, limit 10 when missing or 0, colour when missing or empty,
@@ -352,7 +396,7 @@ def create_ticket_types(t: Tables, req: DataFrame) -> Change:
         "max_per_booking": F.when(F.coalesce("max_per_booking", F.lit(0)) != 0, F.col("max_per_booking"))
         .otherwise(F.lit(TIER_DEFAULTS["max_per_booking"])).cast("int"),
         "color": F.when(nonempty("color"), F.col("color")).otherwise(F.lit(TIER_DEFAULTS["color"])),
-        "perks": parse_perk_list(F.col("perks")),
+        "perks": F.coalesce(parse_perks(F.col("perks")), F.array().cast("array<string>")),
         "sold_quantity": F.lit(0).cast("int"),
         "is_active": F.lit(True),
     }
@@ -403,9 +447,9 @@ def delete_ticket_types(t: Tables, req: DataFrame) -> Change:
                .when(~may_manage(F.col("_owner")), F.lit("forbidden"))
                .when(F.coalesce(F.col("_sold") > 0, F.lit(False)), F.lit("has_sales"))
                .when(F.col("_used").isNotNull(), F.lit("in_use")).otherwise(F.lit("ok")))
-    r = r.withColumn("outcome", outcome)
+    r = _first_allowed(r.withColumn("outcome", outcome), "ticket_type_id")
     gone = r.filter(F.col("outcome") == "ok").select(F.col("ticket_type_id").alias("id")).distinct()
-    return Change(r.select("ticket_type_id", "outcome"),
+    return Change(r.select("ticket_type_id", _or_gone()),
                   {"ticket_types": t.ticket_types.join(gone, "id", "left_anti")})
 
 
@@ -429,7 +473,8 @@ def cancel_bookings(t: Tables, req: DataFrame) -> Change:
     r = r.join(first, "booking_id", "left").withColumn(
         "outcome", F.coalesce("_pre", F.when(F.col("seq") == F.col("_first"), F.lit("ok"))
                               .otherwise(F.lit("not_cancellable"))))
-    done = r.filter(F.col("outcome") == "ok").select("booking_id").distinct()
+    acting = r.filter(F.col("outcome") == "ok").groupBy("booking_id").agg(F.max("requested_at").alias("_at"))
+    done = acting.select("booking_id")
     live_tickets = t.tickets.filter(~F.col("status").eqNullSafe(F.lit("cancelled")))
     tickets_n = _count(live_tickets.join(done, "booking_id", "left_semi"), "booking_id", "tickets_cancelled")
     lines = t.booking_items.join(done, "booking_id", "left_semi")
@@ -440,11 +485,11 @@ def cancel_bookings(t: Tables, req: DataFrame) -> Change:
                 .select("booking_id", "outcome",
                         F.when(ok, F.coalesce("tickets_cancelled", zero)).otherwise(zero).alias("tickets_cancelled"),
                         F.when(ok, F.coalesce("units_restored", zero)).otherwise(zero).alias("units_restored")))
-    hit = done.select(F.col("booking_id").alias("id"), F.lit(True).alias("_hit"))
+    hit = acting.select(F.col("booking_id").alias("id"), "_at", F.lit(True).alias("_hit"))
     new_bookings = (t.bookings.join(hit, "id", "left")
                     .withColumn("status", F.when(F.col("_hit"), F.lit("cancelled")).otherwise(F.col("status")))
                     .withColumn("payment_status", F.when(F.col("_hit"), F.lit("refunded")).otherwise(F.col("payment_status")))
-                    .drop("_hit"))
+                    .withColumn("updated_at", F.coalesce("_at", "updated_at")).drop("_hit", "_at"))
     tick_hit = done.withColumn("_hit", F.lit(True))
     new_tickets = (t.tickets.join(tick_hit, "booking_id", "left")
                    .withColumn("status", F.when(F.col("_hit"), F.lit("cancelled")).otherwise(F.col("status")))
@@ -454,9 +499,9 @@ def cancel_bookings(t: Tables, req: DataFrame) -> Change:
                  .withColumn("sold_quantity", F.when(F.col("_back").isNotNull(),
                                                      (F.coalesce("sold_quantity", F.lit(0)) - F.col("_back")).cast("int"))
                              .otherwise(F.col("sold_quantity"))).drop("_back"))
-    messages = notes.booking_cancelled(t.bookings.join(done.withColumnRenamed("booking_id", "id"), "id", "left_semi"))
+    messages = notes.booking_cancelled(t.bookings.join(hit, "id"), "_at")
     return Change(outcomes, {"bookings": new_bookings, "tickets": new_tickets, "ticket_types": new_tiers},
-                  {"notifications": messages})
+                  {"notifications": _inbox(t, messages)})
 
 
 def check_in_tickets(t: Tables, scans: DataFrame, admitted: DataFrame | None = None) -> Change:
@@ -543,9 +588,9 @@ def delete_reviews(t: Tables, req: DataFrame) -> Change:
                .when(~F.col("actor_known") | F.col("actor_banned"), F.lit("forbidden"))
                .when((F.col("_author") == F.col("actor_id")) | _is("admin"), F.lit("ok"))
                .otherwise(F.lit("forbidden")))
-    r = r.withColumn("outcome", outcome)
+    r = _first_allowed(r.withColumn("outcome", outcome), "review_id")
     gone = r.filter(F.col("outcome") == "ok").select(F.col("review_id").alias("id")).distinct()
-    return Change(r.select("review_id", "outcome"), {"reviews": t.reviews.join(gone, "id", "left_anti")})
+    return Change(r.select("review_id", _or_gone()), {"reviews": t.reviews.join(gone, "id", "left_anti")})
 
 
 def mark_notifications_read(t: Tables, req: DataFrame) -> Change:

@@ -19,10 +19,12 @@ WELCOME = ("system", "Welcome to {brand}!", "🎉 Welcome to {brand}! Your accou
 COLUMNS = ["source", "source_id", "user_id", "type", "title", "message", "is_read"]
 
 
-def _rows(df: DataFrame, source: str, source_id: str, kind: str, title, message) -> DataFrame:
+def _rows(df: DataFrame, source: str, source_id: str, kind: str, title, message,
+          at: str | None = None) -> DataFrame:
     return df.select(F.lit(source).alias("source"), F.col(source_id).alias("source_id"),
                      F.col("user_id"), F.lit(kind).alias("type"), title.alias("title"),
-                     message.alias("message"), F.lit(False).alias("is_read"))
+                     message.alias("message"), F.lit(False).alias("is_read"),
+                     *([F.col(at).alias("created_at")] if at else []))
 
 
 def booking_confirmed(bookings: DataFrame, events: DataFrame) -> DataFrame:
@@ -37,28 +39,28 @@ def booking_confirmed(bookings: DataFrame, events: DataFrame) -> DataFrame:
         "source_id")
 
 
-def booking_cancelled(bookings: DataFrame) -> DataFrame:
-    """'Booking Cancelled' refund message for each booking."""
+def booking_cancelled(bookings: DataFrame, at: str | None = None) -> DataFrame:
+    """'Booking Cancelled' refund message for each booking, sent at the time in column ``at``."""
     kind, title, _ = BOOKING_CANCELLED
     message = F.concat(F.lit("🔄 Booking Cancelled & Refunded — "), F.col("booking_ref"))
-    return _rows(bookings, "booking", "id", kind, F.lit(title), message)
+    return _rows(bookings, "booking", "id", kind, F.lit(title), message, at)
 
 
-def event_cancelled(bookings_with_title: DataFrame) -> DataFrame:
+def event_cancelled(bookings_with_title: DataFrame, at: str | None = None) -> DataFrame:
     """'Event Cancelled' system message per cancelled booking (columns id, user_id,
     booking_ref and event title ``title``)."""
     kind, title, _ = EVENT_CANCELLED
     message = F.concat(F.lit("❌ Event Cancelled: "), F.col("title"), F.lit(". Booking "),
                        F.col("booking_ref"), F.lit(" has been cancelled and refunded."))
-    return _rows(bookings_with_title, "booking", "id", kind, F.lit(title), message)
+    return _rows(bookings_with_title, "booking", "id", kind, F.lit(title), message, at)
 
 
-def welcome(users: DataFrame, brand: str) -> DataFrame:
+def welcome(users: DataFrame, brand: str, at: str | None = None) -> DataFrame:
     """Welcome message for each new account (columns id and user_id)."""
     kind = WELCOME[0]
     title = F.lit(f"Welcome to {brand}!")
     message = F.lit(f"🎉 Welcome to {brand}! Your account is ready.")
-    return _rows(users, "user", "id", kind, title, message)
+    return _rows(users, "user", "id", kind, title, message, at)
 
 
 def build_notifications(t: Tables, brand: str) -> DataFrame:

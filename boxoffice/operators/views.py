@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from boxoffice.functions.core import to_utc_datetime, utc_date
+from boxoffice.functions.ranking import global_rank
 from boxoffice.functions.text import trim_space
 from boxoffice.operators.catalog import recent_review_rows
 from boxoffice.functions.keys import keyed
@@ -285,3 +286,48 @@ def check_access(t: Tables, accesses: DataFrame) -> DataFrame:
              .when(~F.col("_known") | F.coalesce("actor_banned", F.lit(False)), F.lit("forbidden"))
              .when(allowed, F.lit("ok")).otherwise(F.lit("forbidden")))
     return joined.select("access_id", "actor_id", "action", "resource_id", label.alias("label"))
+
+
+def ticket_lookup(t: Tables, lookups: DataFrame) -> DataFrame:
+    """Tickets looked up by code: one row per distinct ``scan_id`` with the ticket, its tier and
+    its event if the actor may see them. Case and surrounding white space of the code don't
+    matter; of several tickets with one code the lowest id counts. Outcomes: 'forbidden' (actor
+    missing or banned), 'not_found', 'forbidden' (neither the holder nor staff), 'ok'."""
+    asked = (lookups.dropDuplicates(["scan_id"])
+             .select("scan_id", "actor_id", F.upper(trim_space(F.col("ticket_code"))).alias("code")))
+    found = (t.tickets.withColumn("code", F.upper(trim_space(F.col("ticket_code"))))
+             .join(asked.select("code").distinct(), "code", "left_semi")
+             .join(t.ticket_types.select(F.col("id").alias("ticket_type_id"), F.col("name").alias("ticket_type_name")),
+                   "ticket_type_id")
+             .join(t.app_events.select(F.col("id").alias("event_id"), F.col("title").alias("event_title"),
+                                       "start_datetime", "venue_name"), "event_id"))
+    shown = ["status", "attendee_name", "seat_number", "ticket_type_name", "event_title", "start_datetime",
+             "venue_name"]
+    first = found.groupBy("code").agg(F.min_by(F.struct(F.col("id").alias("ticket_id"), "user_id", *shown), "id")
+                                      .alias("ticket"))
+    actors = t.app_users.select(F.col("id").alias("actor_id"), "role", F.coalesce("is_banned", F.lit(False)).alias("banned"))
+    may_see = F.coalesce(F.col("role").isin("organizer", "admin"), F.lit(False)) | F.coalesce(
+        F.col("ticket.user_id") == F.col("actor_id"), F.lit(False))
+    outcome = (F.when(F.coalesce("banned", F.lit(True)), "forbidden").when(F.col("ticket").isNull(), "not_found")
+               .when(~may_see, "forbidden").otherwise("ok"))
+    return (asked.join(first, "code", "left").join(actors, "actor_id", "left").withColumn("outcome", outcome)
+            .select("scan_id", "outcome", *[F.when(F.col("outcome") == "ok", F.col(f"ticket.{c}")).alias(c)
+                                            for c in ["ticket_id", *shown]]))
+
+
+def waitlist_positions(t: Tables) -> DataFrame:
+    """Places 1, 2, 3, ... in the queue of every sold-out tier, by time of joining, then id. A user
+    stands in a queue once, by the earliest row; rows for another event than the tier's are not
+    in its queue, and rows without a time come last."""
+    sold_out = (t.ticket_types.filter(F.coalesce("sold_quantity", F.lit(0)) >= F.col("total_quantity"))
+                .select(F.col("id").alias("ticket_type_id"), "event_id"))
+    joined = F.struct(F.col("joined_at").isNull().alias("late"), "joined_at", "id")
+    queue = (t.waitlist.join(sold_out, ["ticket_type_id", "event_id"])
+             .groupBy("ticket_type_id", "event_id", "user_id").agg(F.min(joined).alias("joined")))
+    order = [F.col("ticket_type_id"), F.col("joined")]
+    ranked = global_rank(queue, order)
+    # The rank over all queues less the one where the tier's own queue begins.
+    start = ranked.groupBy("ticket_type_id").agg(F.min("rank").alias("start"))
+    return ranked.join(start, "ticket_type_id").select(
+        "ticket_type_id", "event_id", "user_id", F.col("joined.joined_at").alias("joined_at"),
+        (F.col("rank") - F.col("start") + 1).alias("position"))

@@ -22,7 +22,7 @@ JOBS: dict[str, Job] = {
         "event_catalog", "featured_events", "managed_events", "event_detail",
         "ticket_availability", "event_tags", "event_cards", "rating_summary",
         "booking_history", "booking_detail", "ticket_wallet", "ticket_manifest",
-        "verify_tickets", "user_profiles", "screen_actors", "audit_access", "review_feed",
+        "verify_tickets", "ticket_lookup", "waitlist_positions", "user_profiles", "screen_actors", "audit_access", "review_feed",
         "recent_reviews", "notification_feed", "unread_counts", "flag_rate_limited",
     ]
 }

@@ -197,3 +197,13 @@ def flag_rate_limited(spark: SparkSession, folder: str) -> DataFrame:
     fall beyond 200."""
     t = Tables(spark, folder)
     return streams.flag_rate_limited(streams.request_log(t), window_seconds=900, limit=200)
+
+
+def ticket_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every door scan as a lookup of its ticket by the scanning account."""
+    t = Tables(spark, folder)
+    return views.ticket_lookup(t, t.ticket_scans)
+
+
+def waitlist_positions(spark: SparkSession, folder: str) -> DataFrame:
+    return views.waitlist_positions(Tables(spark, folder))

@@ -88,6 +88,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("scan_id", LONG), ("seq", LONG), ("scanned_at", TS), ("actor_id", LONG),
         ("client", STR), ("ticket_code", STR),
     ),
+    "waitlist": _struct(
+        ("id", LONG), ("user_id", LONG), ("event_id", LONG), ("ticket_type_id", LONG),
+        ("joined_at", TS), ("notified", BOOL),
+    ),
 }
 
 # The ten tables of the operational database; the last two are raw request feeds.

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxoffice.sources.schemas import SCHEMAS
 
@@ -39,11 +40,24 @@ def read_table(spark: SparkSession, location: str, table: str, fmt: str = "parqu
     """
     if fmt == "jdbc":
         return read_jdbc(spark, location, table, options)
+    path = table_path(spark, location, table, fmt)
+    reader = spark.read.format(fmt).options(**dict(options or {}))
+    if fmt != "csv":
+        return reader.schema(SCHEMAS[table]).load(path)
+    # CSV columns are known by the file's header, whatever their order and number.
+    declared = {f.name: f for f in SCHEMAS[table].fields}
+    header = reader.option("header", True).load(path).columns
+    found = T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header])
+    return conform(reader.option("header", True).schema(found).load(path), table)
+
+
+def table_path(spark: SparkSession, location: str, table: str, fmt: str = "parquet") -> str:
+    """``<location>/<table>.<fmt>`` if it exists in the location's file system, else the folder
+    ``<location>/<table>``."""
     path = os.path.join(location, f"{table}.{fmt}")
-    if "://" not in location and not os.path.exists(path):
-        path = os.path.join(location, table)
-    reader = spark.read.format(fmt).options(**dict(options or {})).schema(SCHEMAS[table])
-    return reader.load(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    exists = hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)
+    return path if exists else os.path.join(location, table)
 
 
 # Tables whose name in the operational database differs from the export's name.

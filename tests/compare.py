@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "app_users", "app_events", "ticket_types", "bookings", "booking_items", "tickets",
-    "coupons", "reviews", "notifications", "saved_events", "booking_requests", "ticket_scans",
+    "coupons", "reviews", "notifications", "saved_events", "booking_requests", "ticket_scans", "waitlist",
 ]
 
 

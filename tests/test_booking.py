@@ -30,13 +30,12 @@ def sequential_allocation(valid: pd.DataFrame, tiers: pd.DataFrame) -> dict:
     return out
 
 
-@pytest.mark.parametrize("tail_lines", [bk.TAIL_LINES, 0])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_allocation_matches_sequential_model(spark, data_root, sf, tail_lines):
+def test_allocation_matches_sequential_model(spark, data_root, sf):
     t = Tables(spark, os.path.join(data_root, sf))
     valid = bk.validated(t, t.booking_requests).filter(F.col("reason").isNull()).drop("reason")
     got = {r.request_id: r.outcome
-           for r in bk.allocate_inventory(t, valid, tail_lines=tail_lines).collect()}
+           for r in bk.allocate_inventory(t, valid).collect()}
     model = sequential_allocation(valid.toPandas(), t.ticket_types.toPandas())
     assert got == model
     assert "sold_out" in model.values() or sf == "odd"

@@ -131,3 +131,72 @@ def test_access_rules(spark):
                                 "access_id long, actor_id long, action string, resource_id long")
     got = {r.access_id: r.label for r in check_access(t, acc).collect()}
     assert got == {c[0]: c[4] for c in cases}
+
+
+def _people(spark):
+    # Made-up accounts: an organizer, an admin and a banned admin.
+    return spark.createDataFrame([(1, "organizer", False), (2, "admin", False), (3, "admin", True)],
+                                 "id long, role string, is_banned boolean")
+
+
+def test_created_event_gets_free_slug(spark):
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    held = spark.createDataFrame([(10, "jazz"), (11, "jazz-12"), (5, "open-day")], "id long, slug string")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": held})
+    req = spark.createDataFrame(
+        [(i, i, 1, title, "d", "concert", ts, ts, None, None, None, None, ts)
+         for i, title in enumerate(["Jazz", "Jazz", "Open day", "New"], 1)],
+        "request_id long, seq long, actor_id long, title string, description string, category string, "
+        "start_datetime timestamp, end_datetime timestamp, format string, min_age int, "
+        "registration_deadline timestamp, tagline string, requested_at timestamp")
+    change = ch.create_events(t, req)
+    assert {r.outcome for r in change.outcomes.collect()} == {"ok"}
+    slugs = {r.id: r.slug for r in change.tables["app_events"].collect()}
+    assert len(slugs) == 7 and len(set(slugs.values())) == 7 and None not in slugs.values()
+    assert slugs[15] == "new"
+
+
+def test_cancelled_event_is_off_sale(spark):
+    ts = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    events = spark.createDataFrame([(10, "published", 1, "A"), (11, "published", 1, "B")],
+                                   "id long, status string, organizer_id long, title string")
+    bookings = spark.createDataFrame([(100, 10, 7, "confirmed", "EVT-1"), (101, 11, 7, "confirmed", "EVT-2")],
+                                     "id long, event_id long, user_id long, status string, booking_ref string")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events, "bookings": bookings})
+    req = spark.createDataFrame([(1, 1, 10, 1, ts)],
+                                "request_id long, seq long, event_id long, actor_id long, requested_at timestamp")
+    change = ch.cancel_events(t, req)
+    assert {r.id: r.status for r in change.tables["app_events"].collect()} == {10: "cancelled", 11: "published"}
+    assert {r.id: r.status for r in change.tables["bookings"].collect()} == {100: "cancelled", 101: "confirmed"}
+    notices = t.notifications.unionByName(change.appended["notifications"]).collect()
+    assert [(n.id, n.user_id, n.icon, n.created_at is not None) for n in notices] == [(1, 7, "🔔", True)]
+
+
+def test_repeated_and_banned_deletions(spark):
+    events = spark.createDataFrame([(10, 1), (11, 1)], "id long, organizer_id long")
+    tiers = spark.createDataFrame([(5, 11, 0), (6, 10, 0)], "id long, event_id long, sold_quantity int")
+    reviews = spark.createDataFrame([(7, 1, 10)], "id long, user_id long, event_id long")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events, "ticket_types": tiers, "reviews": reviews})
+
+    def outcomes(job, key, rows):
+        req = spark.createDataFrame(rows, f"request_id long, seq long, {key}, actor_id long")
+        return sorted(tuple(r) for r in job(t, req).outcomes.collect())
+
+    assert outcomes(ch.delete_events, "event_id long", [(1, 1, 10, 3), (2, 2, 10, 2), (3, 3, 10, 2)]) == [
+        (10, "forbidden", 0, 0, 0, 0), (10, "ok", 0, 0, 0, 0), (10, "ok", 1, 0, 1, 0)]
+    assert outcomes(ch.delete_reviews, "review_id long", [(1, 1, 7, 1), (2, 2, 7, 1)]) == [(7, "not_found"), (7, "ok")]
+    assert outcomes(ch.delete_ticket_types, "event_id long, ticket_type_id long",
+                    [(1, 1, 11, 5, 1), (2, 2, 11, 5, 1)]) == [(5, "not_found"), (5, "ok")]
+
+
+def test_sparse_edits_take_the_last_value_per_field(spark):
+    events = spark.createDataFrame([(10, 1, "Old", "old", "t", "d"), (11, 1, "Jazz", "jazz", "t", "d")],
+                                   "id long, organizer_id long, title string, slug string, tagline string, description string")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events})
+    req = spark.createDataFrame(
+        [(1, 1, 10, 1, ["title", "tagline"], "First", "x", None), (2, 2, 10, 1, ["title"], "Jazz", "stray", None),
+         (3, 3, 10, 1, ["description"], None, None, None)],
+        "request_id long, seq long, event_id long, actor_id long, set_fields array<string>, title string, "
+        "tagline string, description string")
+    row = ch.patch_events(t, req).tables["app_events"].filter("id = 10").first()
+    assert (row.title, row.tagline, row.description, row.slug) == ("Jazz", "x", None, "jazz-10")

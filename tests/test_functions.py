@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from boxoffice.functions.ordered import running_total
 from boxoffice.functions.ranking import global_rank
 from boxoffice.functions.text import slug_base
+from boxoffice.operators.catalog import parse_perks
 
 
 def test_global_rank_equals_row_number(spark):
@@ -36,3 +37,23 @@ def test_slug_base(spark):
     rows = spark.createDataFrame([("Ça Va Über—Straße & Øre!",), ("--A  b--",), (None,)], "t string")
     got = [r.s for r in rows.select(slug_base(F.col("t")).alias("s")).collect()]
     assert got == ["ca-va-uberstrasse-ore", "a-b", None]
+
+
+def test_global_rank_of_wide_rows(spark):
+    rows = spark.range(0, 200_000, 1, 8).select(
+        F.xxhash64("id").alias("score"), "id", F.repeat(F.lit("x"), F.col("id").cast("int") % 200).alias("payload"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranks = global_rank(rows, [F.desc("score"), F.asc("id")]).agg(
+            F.count_distinct("rank"), F.min("rank"), F.max("rank")).first()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tuple(ranks) == (200_000, 1, 200_000)
+
+
+def test_perks_must_be_one_json_array(spark):
+    cases = {'["a","b"]': ["a", "b"], '\n ["a"] ': ["a"], "['a','b']": [], '["a"] junk': [], '["a"],["b"]': [],
+             '{"a":1}': [], "[]": [], "": None, None: None}
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(cases)], "i int, perks string")
+    got = {r.i: r.p for r in rows.select("i", parse_perks(F.col("perks")).alias("p")).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())

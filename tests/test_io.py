@@ -53,3 +53,13 @@ def test_export_json_keeps_nulls_and_values(spark, data_root, tmp_path):
     lines = [ln for f in os.listdir(tmp_path / "json") if f.endswith(".json")
              for ln in open(tmp_path / "json" / f)]
     assert len(lines) == len(rows)
+
+
+def test_csv_columns_are_read_by_name(spark, tmp_path):
+    # A made-up account export with a password column in the middle.
+    rows = spark.createDataFrame([(1, "a@x.test", "secret", "Ann", "admin")],
+                                 "id long, email string, password string, full_name string, role string")
+    rows.write.option("header", True).csv(str(tmp_path / "app_users"))
+    for location in (str(tmp_path), f"file://{tmp_path}"):
+        got = Tables(spark, location, "csv").app_users.first()
+        assert (got.id, got.email, got.full_name, got.role, got.phone) == (1, "a@x.test", "Ann", "admin", None)
