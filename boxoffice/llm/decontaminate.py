@@ -156,4 +156,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, threshold: float =
     by the group of all such rows: they stay unless one of them holds an item."""
     found = find_passages(docs, benchmark, threshold, id_col=id_col, text_col=text_col)
     hit = found.select(F.col(id_col).alias("hit")).distinct()
-    return docs.join(hit, F.col(id_col).eqNullSafe(F.col("hit")), "left_anti")
+    return docs.join(hit, docs[id_col].eqNullSafe(hit["hit"]), "left_anti")

@@ -14,7 +14,7 @@ def label_documents(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``text`` and the label columns of at most ``max_rows`` labelled documents, drawn by a hash
     of the id. Labels without an id are left out; of labels that repeat an id the largest count."""
-    names = [c for c in labels.columns if c != id_col]
+    names = [c for c in labels.columns if c not in (id_col, "text")]
     drawn = (labels.filter(F.col(id_col).isNotNull())
              .groupBy(id_col).agg(*[F.max(c).alias(c) for c in names])
              .orderBy(F.xxhash64(id_col), id_col).limit(max_rows))

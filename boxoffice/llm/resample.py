@@ -22,7 +22,7 @@ from boxoffice.llm.words import run_hashes, word_hashes
 # Buckets for words, and as many for pairs.
 BUCKETS = 1 << 18
 # Expected target occurrences that it takes to count as evidence.
-PRIOR = 1.0
+PRIOR = 20.0
 
 
 def ngram_buckets(text: bytes | None) -> np.ndarray:
