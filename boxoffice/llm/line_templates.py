@@ -22,7 +22,9 @@ def file_lines(docs: DataFrame, text_col: str) -> DataFrame:
     """``text_key``, ``position``, ``line_key``, ``leaf`` and ``tokens`` of every line with a token."""
     lines = docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"),
                         F.posexplode(F.split(text_col, "\n", -1)).alias("position", "line"))
-    tokens = F.split(F.regexp_replace(F.trim(F.regexp_replace("line", r"\s+", " ")), r"\S*\d\S*", FIELD), " ")
+    # Possessive and tied to the token's start, so each character is read once.
+    masked = F.regexp_replace(F.trim("line", F.lit(" \t\r\f\v")), r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
+    tokens = F.split(masked, r"\s+")
     return (lines.filter(r"line rlike '\\S'").withColumn("tokens", tokens)
             .select("text_key", "position", F.xxhash64("tokens").alias("line_key"),
                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), "tokens"))
