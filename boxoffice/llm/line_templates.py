@@ -20,8 +20,9 @@ FIELD = "<*>"
 
 def file_lines(docs: DataFrame, text_col: str) -> DataFrame:
     """``text_key``, ``position``, ``line_key``, ``leaf`` and ``tokens`` of every line with a token."""
-    lines = docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"),
-                        F.posexplode(F.split(text_col, "\n", -1)).alias("position", "line"))
+    # A column computed beside posexplode is computed again for every line, so the key comes first.
+    texts = docs.select(F.md5(F.col(text_col).cast("binary")).alias("text_key"), F.col(text_col).alias("text"))
+    lines = texts.select("text_key", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
     # Possessive and tied to the token's start, so each character is read once.
     masked = F.regexp_replace(F.trim("line", F.lit(" \t\r\f\v")), r"(?<!\S)[^\s\d]*+\d\S*+", FIELD)
     tokens = F.split(masked, r"\s+")
