@@ -31,14 +31,14 @@ def file_lines(docs: DataFrame, text_col: str) -> DataFrame:
                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), "tokens"))
 
 
-def recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, text_col: str = "text") -> DataFrame:
+def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``line_key`` and ``template`` of all lines whose template is in ``min_texts`` texts or more.
 
+    ``filed`` comes from ``file_lines`` and is read several times: pass a written table.
     Copies of a text count once. At least half of a template's tokens must be fixed. Only lines in
     leaves that enough texts reach are compared, and only different lines, so a line that a third
     of all documents share is one row.
     """
-    filed = file_lines(docs, text_col)
     places = keep(filed.select("leaf", "line_key", "text_key").distinct())
     busy = keep(places.select("leaf", "text_key").distinct().groupBy("leaf").count()
                 .filter(F.col("count") >= min_texts).select("leaf"))
@@ -65,10 +65,10 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: st
     Lines are cut at line feeds and those that stay are joined by them again; lines without a
     token always stay. A null text stays null and has no lines. Repeated rows are repeated.
     """
-    dropped = keep(recurring_lines(docs, min_texts, text_col).select("line_key"))
-    found = keep(file_lines(docs, text_col).select("text_key", "position", "line_key")
-                 .join(dropped, "line_key", "left_semi").groupBy("text_key")
-                 .agg(F.collect_set("position").alias("positions")))
+    filed = keep(file_lines(docs, text_col))
+    dropped = keep(recurring_lines(filed, min_texts).select("line_key"))
+    found = keep(filed.select("text_key", "position", "line_key").join(dropped, "line_key", "left_semi")
+                 .groupBy("text_key").agg(F.collect_set("position").alias("positions")))
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"),
                        F.md5(F.col(text_col).cast("binary")).alias("text_key"))
     lines = F.split("text", "\n", -1)
