@@ -9,6 +9,7 @@ written table, so six writes never re-run the allocation.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +95,16 @@ def create_bookings(spark: SparkSession, folder: str, salt: str,
     decided.write.mode("overwrite").parquet(os.path.join(out, "outcomes"))
     outcomes = spark.read.parquet(os.path.join(out, "outcomes"))
 
+    write_bookings(t, requests, outcomes, salt, lambda table: os.path.join(out, table))
+    return outcomes.select(*OUTCOME_COLUMNS)
+
+
+def write_bookings(t: Tables, requests: DataFrame, outcomes: DataFrame, salt: str,
+                   target: Callable[[str], str]) -> None:
+    """Write what the accepted requests in ``outcomes`` change, each table to the folder that
+    ``target`` names for it: new rows of ``bookings``, ``booking_items``, ``tickets`` and
+    ``notifications`` with ids above those in ``t``, and ``ticket_types`` and ``coupons`` with
+    updated counters."""
     ok = outcomes.filter(F.col("outcome") == "ok")
     # The accepted requests and their priced lines feed four writes each: compute them once.
     reqs = materialize(bk.distinct_requests(requests).drop("payment_method")
@@ -105,30 +116,28 @@ def create_bookings(spark: SparkSession, folder: str, salt: str,
         "status", "total_amount", "payment_method", "payment_status", "coupon_code",
         "discount_amount", F.lit(None).cast("string").alias("notes"),
         when.alias("created_at"), when.alias("updated_at"))
-    conform(new_bookings, "bookings").write.mode("overwrite").parquet(os.path.join(out, "bookings"))
+    conform(new_bookings, "bookings").write.mode("overwrite").parquet(target("bookings"))
 
     items = bk.next_ids(priced.join(reqs.select("request_id", "booking_id", "seq"), "request_id"),
                         t.booking_items, [F.col("seq").asc(), F.col("request_id").asc(), F.col("pos").asc()],
                         "id")
     conform(items.select("id", "booking_id", "ticket_type_id", "quantity", "unit_price", "subtotal"),
-            "booking_items").write.mode("overwrite").parquet(os.path.join(out, "booking_items"))
+            "booking_items").write.mode("overwrite").parquet(target("booking_items"))
 
     issued = bk.issue_tickets(reqs, salt).join(
         reqs.select("request_id", "booking_id", "seq", F.col("actor_id").alias("user_id"),
                     F.col("requested_at").alias("created_at")), "request_id")
     tickets = bk.next_ids(issued, t.tickets, [F.col("seq").asc(), F.col("request_id").asc(),
                                               F.col("pos").asc()], "id")
-    conform(tickets, "tickets").write.mode("overwrite").parquet(os.path.join(out, "tickets"))
+    conform(tickets, "tickets").write.mode("overwrite").parquet(target("tickets"))
 
-    coupon_uses = outcomes.filter(F.col("outcome") == "ok").select("request_id", "coupon_id")
-    counters = bk.adjust_counters(t, priced, coupon_uses)
+    counters = bk.adjust_counters(t, priced, ok.select("request_id", "coupon_id"))
     tiers, coupons = bk.apply_counter_changes(t, counters)
-    tiers.write.mode("overwrite").parquet(os.path.join(out, "ticket_types"))
-    coupons.write.mode("overwrite").parquet(os.path.join(out, "coupons"))
+    tiers.write.mode("overwrite").parquet(target("ticket_types"))
+    coupons.write.mode("overwrite").parquet(target("coupons"))
 
     confirmations = booking_confirmed(
-        spark.read.parquet(os.path.join(out, "bookings")), t.app_events)
+        t.spark.read.parquet(target("bookings")), t.app_events)
     notes = bk.next_ids(confirmations, t.notifications, [F.col("source_id").asc()], "id")
     conform(notes.withColumn("created_at", F.col("booked_at")), "notifications") \
-        .write.mode("overwrite").parquet(os.path.join(out, "notifications"))
-    return outcomes.select(*OUTCOME_COLUMNS)
+        .write.mode("overwrite").parquet(target("notifications"))
