@@ -14,7 +14,7 @@ from boxoffice.llm.decontaminate import drop_contaminated, find_passages
 from boxoffice.llm.labelled import marking_stems
 from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import mix_to_targets, sampling_rates
-from boxoffice.llm.passages import repeated_passages
+from boxoffice.llm.passages import overlapping, repeated_passages
 from boxoffice.llm.quality import BASE_RULES, RULES, Text, filter_quality, measure_quality
 from boxoffice.llm.repeated_bytes import remove_repeated
 from boxoffice.llm.resample import resample
@@ -168,6 +168,15 @@ def test_repeated_passages(spark, words):
     assert found[5, 4].n_words == 120 and 0.8 <= found[5, 4].similarity < 1
 
 
+def test_stretches_do_not_depend_on_the_order_of_windows():
+    draw = np.random.default_rng(1)
+    for _ in range(50):
+        first, first2 = draw.integers(0, 60, (2, 40))
+        windows = np.stack([draw.integers(0, 6, 40), first, first + 25, first + 50, first2, first2 + 25, first2 + 50], axis=1)
+        found = overlapping(windows)
+        assert found and found == overlapping(draw.permutation(windows))
+
+
 def brute_force_removal(texts):
     """Sorted (id, bytes) -> id: (bytes left, removed runs)."""
     seen, out = set(), {}
