@@ -14,7 +14,7 @@ from boxoffice.llm.decontaminate import drop_contaminated, find_passages
 from boxoffice.llm.labelled import marking_stems
 from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import mix_to_targets, sampling_rates
-from boxoffice.llm.passages import overlapping, repeated_passages
+from boxoffice.llm.passages import alike_passages, overlapping, repeated_passages
 from boxoffice.llm.quality import BASE_RULES, RULES, Text, filter_quality, measure_quality
 from boxoffice.llm.repeated_bytes import remove_repeated
 from boxoffice.llm.resample import resample
@@ -168,6 +168,27 @@ def test_repeated_passages(spark, words):
     assert found[5, 4].n_words == 120 and 0.8 <= found[5, 4].similarity < 1
 
 
+def test_edited_passages_are_found_whole(words):
+    """Similarity decides, wherever in an invented passage words are changed, added or moved."""
+    def edited(n, *places):
+        return [f"changed{i}" if i in places else w for i, w in enumerate(words(n, 30).split())]
+
+    def found(a, b):
+        return [(r[0], r[1], r[2], r[3]) for r in sorted(alike_passages(" ".join(a).encode(), " ".join(b).encode()))]
+
+    before, after = words(70, 31).split(), words(90, 32).split()
+    for n, places in ((60, [30]), (80, [40]), (200, [40, 80, 120, 160])):
+        assert found(before + edited(n) + after, edited(n, *places)) == [(70, n, 0, n)]
+    assert found(edited(60), edited(60, 15, 30, 45)) == []
+    passage = edited(100)
+    longer = passage[:50] + after[:12] + passage[50:]
+    assert found(passage, longer) == [(0, 100, 0, 112)] and found(longer, passage) == [(0, 112, 0, 100)]
+    assert found(passage[:50] + after + passage[50:], passage) == [(0, 50, 0, 50), (140, 50, 50, 50)]
+    assert found(passage[50:] + passage[:50], passage) == [(0, 50, 50, 50), (50, 50, 0, 50)]
+    assert found(passage[:20] * 4, before + passage[:20] * 4) == [(0, 80, 70, 80)]
+    assert found(edited(50), edited(50, 2)) == [(0, 50, 0, 50)]
+
+
 def test_stretches_do_not_depend_on_the_order_of_windows():
     draw = np.random.default_rng(1)
     for _ in range(50):
