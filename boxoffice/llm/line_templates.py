@@ -1,14 +1,15 @@
 """Recurring lines by a tree of line templates.
 
 Lines are filed in a tree of fixed depth: by their number of tokens, then by their leading
-tokens. In a leaf, a token that many documents have at the same position is part of the template;
-other tokens, and all with a digit, are variable fields. Lines whose template recurs across
-documents are boilerplate and are dropped.
+tokens. In a leaf, the tokens that most documents have at the same position are part of a template;
+other tokens, and all with a digit, are variable fields. How many documents are most differs from
+template to template, so a line is tried with every limit that tells its own tokens apart. Lines
+with a template that recurs across documents are boilerplate and are dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxoffice.llm.tables import keep
@@ -32,7 +33,7 @@ def file_lines(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """``line_key`` and ``template`` of all lines whose template is in ``min_texts`` texts or more.
+    """``line_key`` of all lines with a template that is in ``min_texts`` texts or more.
 
     ``filed`` comes from ``file_lines`` and is read several times: pass a written table.
     Copies of a text count once. At least half of a template's tokens must be fixed. Only lines in
@@ -47,15 +48,19 @@ def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
                  .agg(F.any_value("tokens").alias("tokens")).join(counts, "line_key"))
     fields = lines.select("line_key", "leaf", "n_texts", F.size("tokens").alias("size"),
                           F.posexplode("tokens").alias("place", "token"))
-    fixed = keep(fields.filter(F.col("token") != FIELD).groupBy("leaf", "place", "token")
-                 .agg(F.sum("n_texts").alias("seen")).filter(F.col("seen") >= min_texts).drop("seen"))
-    parsed = keep(fields.join(fixed, ["leaf", "place", "token"]).groupBy("line_key", "leaf", "size", "n_texts")
-                  .agg(F.count("*").alias("fixed"), F.bit_xor(F.xxhash64("place", "token")).alias("rest"))
+    common = keep(fields.filter(F.col("token") != FIELD).groupBy("leaf", "place", "token")
+                  .agg(F.sum("n_texts").alias("seen")).filter(F.col("seen") >= min_texts))
+    # A frequent value of a field is still rarer than the words around it: a line's templates are
+    # its most common token, its two most common ones, and so on.
+    down = Window.partitionBy("line_key").orderBy(F.desc("seen"))
+    parsed = keep(fields.join(common, ["leaf", "place", "token"])
+                  .select("line_key", "leaf", "size", "n_texts", F.count("*").over(down).alias("fixed"),
+                          F.bit_xor(F.xxhash64("place", "token")).over(down).alias("rest"))
                   .filter(2 * F.col("fixed") >= F.col("size"))
-                  .select("line_key", "n_texts", F.xxhash64("leaf", "rest").alias("template")))
+                  .select("line_key", "n_texts", F.xxhash64("leaf", "rest").alias("template")).distinct())
     frequent = keep(parsed.groupBy("template").agg(F.sum("n_texts").alias("n_texts"))
                     .filter(F.col("n_texts") >= min_texts).select("template"))
-    return parsed.join(frequent, "template").select("line_key", "template")
+    return parsed.join(frequent, "template").select("line_key").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
@@ -66,7 +71,7 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: st
     token always stay. A null text stays null and has no lines. Repeated rows are repeated.
     """
     filed = keep(file_lines(docs, text_col))
-    dropped = keep(recurring_lines(filed, min_texts).select("line_key"))
+    dropped = keep(recurring_lines(filed, min_texts))
     found = keep(filed.select("text_key", "position", "line_key").join(dropped, "line_key", "left_semi")
                  .groupBy("text_key").agg(F.collect_set("position").alias("positions")))
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"),

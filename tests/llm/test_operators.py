@@ -227,6 +227,14 @@ def test_recurring_lines_go(spark, words):
         assert r.text == f"{words(12, r.doc_id)}\n\n{words(9, 100 + r.doc_id)}"
 
 
+def test_frequent_values_of_a_field_are_no_template(spark, words):
+    """Every name and every city is in 20 texts, every pair of them in one."""
+    names, cities = words(20, 40).split(), words(20, 41).split()
+    docs = spark.createDataFrame([
+        (i, f"{words(12, i)}\nThis page was shared by {names[i % 20]} from {cities[i // 20]} today") for i in range(400)], DOCS)
+    assert {(r.n_dropped, r.text == words(12, r.doc_id)) for r in drop_recurring_lines(docs).collect()} == {(1, True)}
+
+
 def test_held_out_quality(spark, data_root):
     """On documents that no model was fitted on, clean ones stay and bad ones mostly go."""
     folder = os.path.join(data_root, "sf0.1")
