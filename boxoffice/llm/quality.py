@@ -19,14 +19,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxoffice.llm.labelled import STEM_LETTERS
+from boxoffice.llm.labelled import stem_score
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 _SYMBOLS = re.compile(rb"[#*$%&|<>]")
 _SPACES = b" \t\n\v\f\r"
-_STEM = re.compile(rf"(?<![^\W\d_])[^\W\d_]{{{STEM_LETTERS}}}")
 
 
 class Text:
@@ -98,13 +97,9 @@ RULES = (
 )
 
 
-def stem_rule(name: str, stems: set[str], min_words: int = 2) -> Rule:
-    """A rule that rejects texts with at least ``min_words`` words that start with ``stems``."""
-
-    def rejects(text: Text) -> bool:
-        return sum(map(stems.__contains__, _STEM.findall(text.decoded.lower()))) >= min_words
-
-    return Rule(name, rejects)
+def stem_rule(name: str, weights: dict[str, float]) -> Rule:
+    """A rule that rejects texts whose words' stems weigh 1 or more together."""
+    return Rule(name, lambda t: stem_score(t.decoded, weights) >= 1)
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text",

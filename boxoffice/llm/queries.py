@@ -38,7 +38,7 @@ def labelled_domains(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, sf_dir: str, base: bool = False) -> tuple[quality.Rule, ...]:
     """The standard rules and one against abuse, whose words come from documents labelled toxic."""
-    stems = marking_stems(labelled_documents(spark, sf_dir), "toxic")
+    stems = marking_stems(keep(labelled_documents(spark, sf_dir)), "toxic")
     return (quality.BASE_RULES if base else ()) + quality.RULES + (quality.stem_rule("abuse", stems),)
 
 

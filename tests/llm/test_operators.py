@@ -15,7 +15,7 @@ from boxoffice.llm.labelled import marking_stems
 from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import mix_to_targets, sampling_rates
 from boxoffice.llm.passages import alike_passages, overlapping, repeated_passages
-from boxoffice.llm.quality import BASE_RULES, RULES, Text, filter_quality, measure_quality
+from boxoffice.llm.quality import BASE_RULES, RULES, Text, filter_quality, measure_quality, stem_rule
 from boxoffice.llm.repeated_bytes import remove_repeated
 from boxoffice.llm.resample import resample
 from boxoffice.llm.sharding import assign_shards, jump_hash, number_slots
@@ -137,7 +137,19 @@ def test_quality_measures():
 
 def test_stems_that_mark_a_label(spark, words):
     rows = labelled(spark, words).withColumn("toxic", F.when(F.col("domain") == "toxic", 1))
-    assert marking_stems(rows, "toxic") >= {"rotte", "rotti"}
+    assert set(marking_stems(rows, "toxic")) >= {"rotte", "rotti"}
+
+
+def test_held_out_abuse_in_every_language(spark, data_root):
+    """Stems from half of the labelled documents find abuse in the other half."""
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    both = docs.join(labels, "doc_id")
+    rule = stem_rule("abuse", marking_stems(both.filter("doc_id % 2 = 0"), "toxic"))
+    judged = [(r.lang, r.toxic, rule.rejects(Text((r.text or "").encode()))) for r in both.filter("doc_id % 2 = 1").collect()]
+    assert np.mean([hit for _, toxic, hit in judged if toxic != 1]) < 0.01
+    for lang in ("en", "de", "fr", "es"):
+        assert np.mean([hit for own, toxic, hit in judged if own == lang and toxic == 1]) > 0.7, lang
 
 
 def test_rates_meet_targets(spark, words):
