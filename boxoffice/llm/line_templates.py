@@ -32,6 +32,16 @@ def file_lines(docs: DataFrame, text_col: str) -> DataFrame:
                     F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"), "tokens"))
 
 
+def _count_texts(parts: DataFrame, crowded: DataFrame, *keys: str) -> DataFrame:
+    """Number of texts, ``seen``, for all ``keys`` of ``parts``, which has a row for each line and keys.
+
+    The lines' numbers of texts are added up; a text that has several of the lines counts once.
+    """
+    again = (parts.join(crowded, "line_key").groupBy(*keys, "text_key").agg((1 - F.count("*")).alias("n_texts"))
+             .filter("n_texts < 0").select(*keys, "n_texts"))
+    return parts.select(*keys, "n_texts").unionByName(again).groupBy(*keys).agg(F.sum("n_texts").alias("seen"))
+
+
 def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``line_key`` of all lines with a template that is in ``min_texts`` texts or more.
 
@@ -43,13 +53,16 @@ def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
     places = keep(filed.select("leaf", "line_key", "text_key").distinct())
     busy = keep(places.select("leaf", "text_key").distinct().groupBy("leaf").count()
                 .filter(F.col("count") >= min_texts).select("leaf"))
-    counts = places.join(busy, "leaf", "left_semi").groupBy("line_key").agg(F.count("*").alias("n_texts"))
+    reached = places.join(busy, "leaf", "left_semi")
+    counts = reached.groupBy("line_key").agg(F.count("*").alias("n_texts"))
+    crowded = keep(reached.groupBy("leaf", "text_key").agg(F.collect_list("line_key").alias("lines"))
+                   .filter(F.size("lines") > 1).select("text_key", F.explode("lines").alias("line_key")))
     lines = keep(filed.join(busy, "leaf", "left_semi").groupBy("line_key", "leaf")
                  .agg(F.any_value("tokens").alias("tokens")).join(counts, "line_key"))
     fields = lines.select("line_key", "leaf", "n_texts", F.size("tokens").alias("size"),
                           F.posexplode("tokens").alias("place", "token"))
-    common = keep(fields.filter(F.col("token") != FIELD).groupBy("leaf", "place", "token")
-                  .agg(F.sum("n_texts").alias("seen")).filter(F.col("seen") >= min_texts))
+    common = keep(_count_texts(fields.filter(F.col("token") != FIELD), crowded, "leaf", "place", "token")
+                  .filter(F.col("seen") >= min_texts))
     # A frequent value of a field is still rarer than the words around it: a line's templates are
     # its most common token, its two most common ones, and so on.
     down = Window.partitionBy("line_key").orderBy(F.desc("seen"))
@@ -58,8 +71,7 @@ def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
                           F.bit_xor(F.xxhash64("place", "token")).over(down).alias("rest"))
                   .filter(2 * F.col("fixed") >= F.col("size"))
                   .select("line_key", "n_texts", F.xxhash64("leaf", "rest").alias("template")).distinct())
-    frequent = keep(parsed.groupBy("template").agg(F.sum("n_texts").alias("n_texts"))
-                    .filter(F.col("n_texts") >= min_texts).select("template"))
+    frequent = keep(_count_texts(parsed, crowded, "template").filter(F.col("seen") >= min_texts).select("template"))
     return parsed.join(frequent, "template").select("line_key").distinct()
 
 

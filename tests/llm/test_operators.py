@@ -247,6 +247,13 @@ def test_frequent_values_of_a_field_are_no_template(spark, words):
     assert {(r.n_dropped, r.text == words(12, r.doc_id)) for r in drop_recurring_lines(docs).collect()} == {(1, True)}
 
 
+def test_similar_lines_of_one_text_do_not_recur(spark, words):
+    """Many texts have lines that start alike, but only one has the rest of the template."""
+    own = "\n".join(f"Turn to page for the tale of {words(1, i)}" for i in range(50, 80))
+    docs = spark.createDataFrame([(0, own), *((i, f"Turn to page {words(5, i)}") for i in range(1, 25))], DOCS)
+    assert {r.n_dropped for r in drop_recurring_lines(docs).collect()} == {0}
+
+
 def test_held_out_quality(spark, data_root):
     """On documents that no model was fitted on, clean ones stay and bad ones mostly go."""
     folder = os.path.join(data_root, "sf0.1")
