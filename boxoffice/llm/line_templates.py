@@ -4,7 +4,8 @@ Lines are filed in a tree of fixed depth: by their number of tokens, then by the
 tokens. In a leaf, the tokens that most documents have at the same position are part of a template;
 other tokens, and all with a digit, are variable fields. How many documents are most differs from
 template to template, so a line is tried with every limit that tells its own tokens apart. Lines
-with a template that recurs across documents are boilerplate and are dropped.
+with a template that recurs across documents are boilerplate and are dropped. So are lines without
+a field that recur word for word, for which fewer documents are enough.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from boxoffice.llm.tables import keep
 
 LEADING_TOKENS = 3
 MIN_TEXTS = 20
+MIN_COPIES = 5
 FIELD = "<*>"
 
 
@@ -42,15 +44,19 @@ def _count_texts(parts: DataFrame, crowded: DataFrame, *keys: str) -> DataFrame:
     return parts.select(*keys, "n_texts").unionByName(again).groupBy(*keys).agg(F.sum("n_texts").alias("seen"))
 
 
-def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
-    """``line_key`` of all lines with a template that is in ``min_texts`` texts or more.
+def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS, min_copies: int = MIN_COPIES) -> DataFrame:
+    """``line_key`` of all lines with a template that is in ``min_texts`` texts or more, and of those
+    without a field that are in ``min_copies`` texts or more.
 
     ``filed`` comes from ``file_lines`` and is read several times: pass a written table.
     Copies of a text count once. At least half of a template's tokens must be fixed. Only lines in
     leaves that enough texts reach are compared, and only different lines, so a line that a third
     of all documents share is one row.
     """
-    places = keep(filed.select("leaf", "line_key", "text_key").distinct())
+    places = keep(filed.select("leaf", "line_key", F.xxhash64("text_key").alias("text_key"),
+                               (~F.array_contains("tokens", FIELD)).alias("plain")).distinct())
+    copied = (places.filter("plain").groupBy("line_key").count().filter(F.col("count") >= min_copies)
+              .select("line_key"))
     busy = keep(places.select("leaf", "text_key").distinct().groupBy("leaf").count()
                 .filter(F.col("count") >= min_texts).select("leaf"))
     reached = places.join(busy, "leaf", "left_semi")
@@ -72,18 +78,18 @@ def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS) -> DataFrame:
                   .filter(2 * F.col("fixed") >= F.col("size"))
                   .select("line_key", "n_texts", F.xxhash64("leaf", "rest").alias("template")).distinct())
     frequent = keep(_count_texts(parsed, crowded, "template").filter(F.col("seen") >= min_texts).select("template"))
-    return parsed.join(frequent, "template").select("line_key").distinct()
+    return parsed.join(frequent, "template").select("line_key").unionByName(copied).distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
-                         text_col: str = "text") -> DataFrame:
+                         text_col: str = "text", min_copies: int = MIN_COPIES) -> DataFrame:
     """The id, ``n_lines``, ``n_dropped`` and ``text`` without recurring lines for every row.
 
     Lines are cut at line feeds and those that stay are joined by them again; lines without a
     token always stay. A null text stays null and has no lines. Repeated rows are repeated.
     """
     filed = keep(file_lines(docs, text_col))
-    dropped = keep(recurring_lines(filed, min_texts))
+    dropped = keep(recurring_lines(filed, min_texts, min_copies))
     found = keep(filed.select("text_key", "position", "line_key").join(dropped, "line_key", "left_semi")
                  .groupBy("text_key").agg(F.collect_set("position").alias("positions")))
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"),

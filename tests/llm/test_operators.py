@@ -254,6 +254,12 @@ def test_similar_lines_of_one_text_do_not_recur(spark, words):
     assert {r.n_dropped for r in drop_recurring_lines(docs).collect()} == {0}
 
 
+def test_copied_lines_go_at_a_lower_count(spark, words):
+    rows = [(i, f"{words(12, i)}\n{words(9, 90 if i < 5 else 91)}\nRead {i} more of these") for i in range(9)]
+    dropped = {r.doc_id: r.n_dropped for r in drop_recurring_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert dropped == {i: int(i < 5) for i in range(9)}
+
+
 def test_held_out_quality(spark, data_root):
     """On documents that no model was fitted on, clean ones stay and bad ones mostly go."""
     folder = os.path.join(data_root, "sf0.1")
