@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,14 +14,20 @@ from boxoffice.llm.labelled import label_documents, marking_stems
 from boxoffice.llm.line_templates import drop_recurring_lines
 from boxoffice.llm.mixing import sampling_rates
 from boxoffice.llm.passages import repeated_passages
+from boxoffice.llm.phrases import collocations
 from boxoffice.llm.repeated_bytes import remove_repeated
 from boxoffice.llm.resample import resample
+from boxoffice.llm.search import search
 from boxoffice.llm.sharding import number_slots, shard_column
 from boxoffice.llm.simhash import near_duplicates
 from boxoffice.llm.tables import keep, read_table, work_folder
+from boxoffice.llm.tokens import count_tokens
 from boxoffice.llm.warc import read_archive, write_archive
 
 SHARDS = 8
+# A file in the folder that the environment variable TOKENIZER_DIR names, and the longest context in its tokens.
+TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 
 # Shares of the mix's tokens.
 DOMAIN_TARGETS = {"clean": 0.98, "low_quality": 0.02, "toxic": 0.0}
@@ -107,3 +115,19 @@ def document_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly repeat an earlier document's."""
     return repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Length of every document in bytes and tokens, and whether it exceeds the model's context."""
+    counted = count_tokens(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def language_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that share most with every benchmark item."""
+    return search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
