@@ -12,6 +12,7 @@ phrases are counted than necessary, and none is lost.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import chain, repeat
@@ -42,6 +43,10 @@ class Known:
     def __init__(self, bits: np.ndarray | None = None):
         self.bits = np.zeros(TABLE_BITS >> 6, np.uint64) if bits is None else bits
 
+    def __reduce__(self):
+        """Few phrases leave the table mostly empty: compressed, a broadcast is as small as they are."""
+        return _restore, (zlib.compress(self.bits.tobytes(), 1),)
+
     def has(self, hashes: np.ndarray) -> np.ndarray:
         at = hashes % np.uint64(TABLE_BITS)
         return (self.bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
@@ -70,6 +75,10 @@ class Known:
         return phrases.filter(lacks("phrase"))
 
 
+def _restore(packed: bytes) -> Known:
+    return Known(np.frombuffer(zlib.decompress(packed), np.uint64))
+
+
 def phrase_hashes(phrases: pd.Series) -> np.ndarray:
     """Hash of every phrase, given as UTF-8 bytes."""
     words = [bytes(x).split(b" ") for x in phrases]
