@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from boxoffice.llm.tables import keep
+from boxoffice.llm.tables import discard, keep
 
 LENGTH = 100
 RUN = 32
@@ -145,21 +145,27 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     found = texts.select("id", _segments("data").alias("s"))
     segments = keep(found.select("id", F.inline(F.arrays_zip("s.anchor", "s.content", "s.start", "s.size")))
                     .join(again, "anchor", "left_semi"))
+    discard(again)
     first = keep(segments.groupBy("anchor", "content").agg(
         F.min(F.struct("id", "start")).alias("first"), F.max("size").alias("size")))
-    whole = (segments.join(first.select("anchor", "content", "first"), ["anchor", "content"])
-             .filter(F.struct("id", "start") > F.col("first"))
-             .select("id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop")))
+    whole = keep(segments.join(first.select("anchor", "content", "first"), ["anchor", "content"])
+                 .filter(F.struct("id", "start") > F.col("first"))
+                 .select("id", "start", (F.col("start") + F.col("size") + LENGTH - 1).alias("stop")))
+    discard(segments)
     differing = keep(first.groupBy("anchor").count().filter("count > 1").select("anchor"))
     borders = keep(first.join(differing, "anchor", "left_semi").groupBy(F.col("first.id").alias("id")).agg(
         F.collect_list(F.struct("anchor", F.col("first.start").alias("start"), "size")).alias("segments")))
+    discard(first, differing)
     pieces = keep(texts.join(borders, "id").select("id", _pieces("data", "segments").alias("s")).select(
         "id", F.inline(F.arrays_zip("s.anchor", "s.start", "s.size", "s.run", "s.piece"))))
+    discard(borders)
     strings = keep(_single_strings(pieces))
+    discard(pieces)
     earliest = keep(strings.groupBy("anchor", "string").agg(
         F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    single = (strings.join(earliest, ["anchor", "string"]).filter(F.struct("id", "start") > F.col("first"))
-              .select("id", "start", (F.col("start") + LENGTH).alias("stop")))
+    single = keep(strings.join(earliest, ["anchor", "string"]).filter(F.struct("id", "start") > F.col("first"))
+                  .select("id", "start", (F.col("start") + LENGTH).alias("stop")))
+    discard(strings, earliest)
     return whole.unionByName(single)
 
 

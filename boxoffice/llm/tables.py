@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,17 +23,41 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return os.path.join(shared_dir(spark), "boxoffice", purpose, uuid.uuid4().hex)
 
 
+# Tables that ``keep`` wrote in this process, and their folders.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+@contextmanager
+def _without_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of what runs inside as soon as it is done."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Write ``df`` once to shared storage and return a frame that reads it back.
 
     Later stages reuse the result, a lost executor does not send work back to the sources,
     and a join on the result gets shuffles of its own, which Spark can split where a key is
-    hot. The files stay in the work folder, as Spark's own checkpoints do.
+    hot. The files stay in the work folder, as Spark's own checkpoints do, unless ``discard``
+    removes them.
     """
     spark = df.sparkSession
     path = work_folder(spark, "tables")
-    df.write.parquet(path)
-    # Spark deletes a finished job's shuffle files when the driver collects its garbage, which on
-    # a large heap is long after they are of use.
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    with _without_shuffle_files(spark):
+        df.write.parquet(path)
+    kept = spark.read.schema(df.schema).parquet(path)
+    _folders[kept] = path
+    return kept
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``keep`` returned. Nothing may read them any more."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
