@@ -3,8 +3,8 @@
 Frequent phrases are mined from a sample first, at a lowered threshold. One pass over all texts
 then counts exactly the sample's phrases and their negative border: every phrase whose two
 sub-phrases, one word shorter, are both known, though it isn't known itself. A frequent phrase on
-the border shows that the sample missed something; the phrases that it leads to are counted in a further pass,
-until no frequent phrase is left unknown.
+the border shows that the sample missed something. An expansion pass then counts every phrase
+around those, of any length, that was not counted before; with it, no frequent phrase is missing.
 
 Tasks look known phrases up in a bit table of fixed size. Two phrases may share a bit: then more
 phrases are counted than necessary, and none is lost.
@@ -13,9 +13,8 @@ phrases are counted than necessary, and none is lost.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -26,11 +25,11 @@ from pyspark.sql import functions as F
 from boxoffice.llm.tables import keep
 from boxoffice.llm.words import run_hashes, word_hashes
 
-# Upper to lower case, and everything that ends a piece to a line feed.
-_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9)
-# Bytes of text that are counted at once, and different phrases that a task holds before it passes them on.
-_BLOCK = 1 << 20
-_HELD = 400_000
+# A byte that UTF-8 never has stands for whatever ends a piece.
+_END = b"\xff"
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _END * 10)
+# Bytes of text whose phrases are counted at once.
+_BLOCK = 1 << 22
 
 # Bits of the table of known phrases: 16 MB.
 TABLE_BITS = 1 << 27
@@ -90,100 +89,90 @@ def phrase_hashes(phrases: pd.Series) -> np.ndarray:
     return out
 
 
-def countable(hashes: np.ndarray, room: np.ndarray, known: Known | None, longest: int) -> list[np.ndarray]:
-    """For 2 to ``longest`` words: where a phrase starts whose sub-phrases are all known.
+def block_phrases(text: bytes, longest: int, known: Known | None = None,
+                  counted: Known | None = None) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Phrases of ``text`` and how often they occur, for each number of words.
 
-    ``room`` has the number of words from each place to the end of its piece.
+    Counted are all words, and phrases whose sub-phrases are known; without ``known``, all. The empty
+    phrase stands before every word. Given what was ``counted`` before, only phrases that a pass
+    with it left out are counted, and these count as known themselves.
     """
-    out, member = [], np.ones(len(hashes), bool) if known is None else known.has(run_hashes(hashes, 1))
-    for size in range(2, longest + 1):
-        starts = np.flatnonzero(member[:-1] & member[1:] & (room[:-1] >= size)) if len(member) else np.empty(0, np.int64)
-        out.append(starts)
-        if known is not None and size < longest:
-            inside = known.has(run_hashes(hashes, size)[starts]) if len(starts) else np.empty(0, bool)
-            member = np.zeros(len(hashes), bool)
-            member[starts[inside]] = True
-    return out
-
-
-def block_phrases(text: bytes, longest: int, known: Known | None, counted: Known | None) -> Iterator[bytes]:
-    """Every occurrence of a phrase to count in ``text``. Once ``counted`` is given, only those that a
-    pass with it did not count; else single words too, and the empty phrase before every word."""
-    pieces = [piece.split() for piece in text.translate(_PLAIN).split(b"\n")]
-    words = list(chain.from_iterable(pieces))
+    words = text.translate(_PLAIN).replace(_END, b" " + _END + b" ").split()
     if not words:
         return
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    room = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    hashes = word_hashes(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
     begins, joined = ends - lengths, b" ".join(words)
-    hashes = word_hashes(words)
-    places = countable(hashes, room, known, longest)
+
+    def tally(starts: np.ndarray, runs: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+        _, first, counts = np.unique(runs, return_index=True, return_counts=True)
+        first = starts[first]
+        return [joined[i:j] for i, j in zip(begins[first].tolist(), ends[first + size - 1].tolist(), strict=True)], counts
+
+    inside, runs = hashes != word_hashes([_END])[0], run_hashes(hashes, 1)
+    member = inside if known is None else inside & known.has(runs)
+    before = np.zeros(len(words), bool) if counted is None else inside & counted.has(runs)
     if counted is None:
-        yield from chain(words, repeat(b"", len(words)))
-    else:
-        places = [np.setdiff1d(new, old, assume_unique=True)
-                  for new, old in zip(places, countable(hashes, room, counted, longest), strict=True)]
-    for size, starts in enumerate(places, 2):
-        for i, j in zip(begins[starts].tolist(), ends[starts + size - 1].tolist(), strict=True):
-            yield joined[i:j]
+        yield tally(np.flatnonzero(inside), hashes[inside], 1)
+        yield [b""], np.array([np.count_nonzero(inside)])
+    for size in range(2, min(longest, len(words)) + 1):
+        # Both sub-phrases are known, so the phrase lies within one piece.
+        starts = np.flatnonzero(member[:-1] & member[1:])
+        runs = run_hashes(hashes, size)
+        new = ~(before[starts] & before[starts + 1]) if counted else np.ones(len(starts), bool)
+        own = runs[starts]
+        yield tally(starts[new], own[new], size)
+        member, before = np.zeros(len(runs), bool), np.zeros(len(runs), bool)
+        member[starts] = True if known is None else known.has(own)
+        if counted:
+            member[starts[new]] = True
+            before[starts[~new]] = counted.has(own[~new])
 
 
 def count_phrases(docs: DataFrame, longest: int, known: Known | None = None, counted: Known | None = None) -> DataFrame:
     """``lang``, ``phrase`` (UTF-8, words joined by one space) and its exact number of occurrences ``n``."""
     sets = docs.sparkSession.sparkContext.broadcast((known, counted))
 
-    def batches(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())],
-                ["lang", "phrase", "n"])
-        counts.clear()
+    def tallies(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
+        for lang, texts in held.items():
+            for found, counts in block_phrases(_END.join(texts), longest, *sets.value):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()), pa.array(counts)],
+                    ["lang", "phrase", "n"])
+        held.clear()
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = defaultdict(Counter)
         held: dict[str, list[bytes]] = defaultdict(list)
-        size: Counter = Counter()
-
-        def add(lang: str) -> None:
-            counts[lang].update(block_phrases(b"\n".join(held.pop(lang)), longest, *sets.value))
-            size[lang] = 0
-
+        size = 0
         for batch in rows:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
                 held[lang].append(text.as_py())
-                size[lang] += len(held[lang][-1])
-                if size[lang] >= _BLOCK:
-                    add(lang)
-                    if sum(map(len, counts.values())) >= _HELD:
-                        yield from batches(counts)
-        for lang in list(held):
-            add(lang)
-        yield from batches(counts)
+                size += len(held[lang][-1])
+                if size >= _BLOCK:
+                    yield from tallies(held)
+                    size = 0
+        yield from tallies(held)
 
     return docs.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float = SAMPLE) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of every phrase of 1 to ``longest`` words that occurs ``least`` times or
     more in its language; the empty phrase has the number of words. ``docs`` has ``lang`` and
     ``text`` (UTF-8), neither of them null."""
     drawn = count_phrases(docs.sample(sample, seed=1), longest - 1)
     known = Known().having(drawn.filter(F.col("n") >= max(2, least * sample * 0.4)))
-    result = found = keep(count_phrases(docs, longest, known).filter(F.col("n") >= least))
-    while True:
-        extensible = found.filter("phrase != X'' AND size(split(CAST(phrase AS STRING), ' ')) < " + str(longest))
-        border = known.lacking(extensible)
-        if border.isEmpty():
-            return result
-        grown = known.having(border)
-        found = keep(count_phrases(docs, longest, grown, known).filter(F.col("n") >= least))
-        result, known = result.union(found), grown
-
-
-def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, text: str = "text",
-                 lang: str = "lang") -> DataFrame:
+    found = keep(count_phrases(docs, longest, known).filter(F.col("n") >= least))
+    extensible = F.size(F.split(F.col("phrase").cast("string"), " ")) < longest
+    border = known.lacking(found.filter("phrase != X''").filter(extensible))
+    if border.isEmpty():
+        return found
+    return found.union(keep(count_phrases(docs, longest, known.having(border), known).filter(F.col("n") >= least)))
+
+
+def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, sample: float = SAMPLE,
+                 text: str = "text", lang: str = "lang") -> DataFrame:
     """The ``top`` phrases of every language by how much more often their words stand together than apart.
 
     Texts are cut into pieces at ``. , ; : ! ?`` and line ends, pieces into words at spaces and tabs;
@@ -197,7 +186,7 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int =
     """
     plain = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"),
                         F.col(text).cast("binary").alias("text")).filter("text IS NOT NULL")
-    counts = frequent_phrases(plain, least, longest)
+    counts = frequent_phrases(plain, least, longest, sample)
     parts = counts.select("lang", F.col("phrase").cast("string").alias("phrase"), "n")
     totals = parts.filter("phrase = ''").select("lang", "n")
     phrases = parts.withColumn("words", F.split("phrase", " ")).filter(F.size("words") > 1).withColumnRenamed("n", "a")

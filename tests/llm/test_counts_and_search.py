@@ -84,13 +84,11 @@ def plain_phrases(rows, least, top):
 
 @pytest.mark.parametrize("sample", [0.0, 0.1, 1.0])
 def test_phrases_equal_a_full_count(spark, chatter, monkeypatch, sample):
-    """Whatever the sample misses, the passes after it find: without a sample nothing is known at first."""
-    monkeypatch.setattr(phrases, "SAMPLE", sample)
+    """Whatever the sample misses, the pass after it finds: without a sample nothing is known at first."""
     monkeypatch.setattr(phrases, "_BLOCK", 2000)
-    monkeypatch.setattr(phrases, "_HELD", 50)
     docs = spark.createDataFrame([(*r, 1) for r in chatter], DOCS + ", n int")
     for least, top in ((3, 2000), (10, 7)):
-        got = phrases.collocations(docs, least=least, top=top)
+        got = phrases.collocations(docs, least=least, top=top, sample=sample)
         assert sorted(map(tuple, got.collect())) == plain_phrases(chatter, least, top)
     assert phrases.collocations(docs.limit(0)).count() == 0
 
