@@ -23,13 +23,15 @@ from boxoffice.functions.text import slug_base, trim_space
 from boxoffice.operators import notifications as notes
 from boxoffice.operators.booking import next_ids
 from boxoffice.operators.catalog import parse_perks
+from boxoffice.operators.views import tickets_with_codes
 from boxoffice.plans.runtime import materialize
+from boxoffice.sources.schemas import DEFAULTS, NOT_NULL
 from boxoffice.sources.tables import Tables, conform
 
 # Roles that may register themselves.
 SELF_SERVICE_ROLES = ["attendee", "organizer"]
 # Defaults applied to new tiers when a field is missing, empty or zero.
-TIER_DEFAULTS = {"price": 0, "max_per_booking": 10, "color": "#7c3aed"}
+TIER_DEFAULTS = DEFAULTS["ticket_types"]
 
 
 @dataclass
@@ -74,7 +76,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 def _inbox(t: Tables, messages: DataFrame) -> DataFrame:
     """Messages as rows of the notifications table, with ids above the present ones."""
-    rows = next_ids(messages.withColumn("icon", F.lit("🔔")), t.notifications, [F.col("source_id").asc()], "id")
+    rows = next_ids(messages.withColumn("icon", F.lit(DEFAULTS["notifications"]["icon"])), t.notifications, [F.col("source_id").asc()], "id")
     return conform(rows, "notifications")
 
 
@@ -150,20 +152,20 @@ def assign_slugs(rows: DataFrame) -> DataFrame:
 
 
 def free_slugs(rows: DataFrame, held: DataFrame) -> DataFrame:
-    """A slug for every new event that neither an event in ``held`` nor another new one has. A
-    slug that is taken gets the event's id, again if that is taken too."""
-    taken = held.select("slug").distinct()
+    """A slug for every new or retitled event that neither another event in ``held`` nor another of these has,
+    whatever its case. A slug that is taken gets the event's id, again if that is taken too."""
+    taken = held.select(F.lower("slug").alias("slug"), F.col("id").alias("_holder"))
     slugs = assign_slugs(rows).join(rows.select("id", slug_base(F.col("title")).alias("_base")), "id").select(
         "id", F.coalesce("slug", F.concat("_base", F.lit("-"), F.col("id").cast("string"), F.lit("-"),
                                           F.col("id").cast("string"))).alias("slug"))
     done = []
     while True:
         slugs = materialize(slugs)
-        clash = slugs.join(taken, "slug", "left_semi")
-        done.append(slugs.join(taken, "slug", "left_anti").select("id", "slug"))
+        clash = slugs.join(taken, (slugs["slug"] == taken["slug"]) & (slugs["id"] != taken["_holder"]), "left_semi")
+        done.append(slugs.join(clash.select("id"), "id", "left_anti").select("id", "slug"))
         if clash.isEmpty():
             return _union(done)
-        taken = taken.unionByName(done[-1].select("slug"))
+        taken = taken.unionByName(done[-1].select("slug", F.col("id").alias("_holder")))
         slugs = clash.select("id", F.concat("slug", F.lit("-"), F.col("id").cast("string")).alias("slug"))
 
 
@@ -227,40 +229,37 @@ EVENT_PATCH_FIELDS = ["title", "tagline", "description", "category", "format", "
                       "start_datetime", "end_datetime", "registration_deadline", "min_age", "tags"]
 
 
+def _screen_edits(t: Tables, req: DataFrame, table: str) -> DataFrame:
+    """Distinct edits with ``outcome``: 'not_found' (no such event), 'forbidden' (neither its organizer nor an
+    admin), 'missing_fields' (clears a column that must hold a value), else 'ok'."""
+    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner"),
+                                 F.lit(True).alias("_exists")).dropDuplicates(["event_id"])
+    cleared = [F.array_contains("set_fields", c) & F.col(c).isNull() for c in NOT_NULL[table] if c in req.columns and c not in
+               ("id", "event_id")]
+    missing = F.coalesce(reduce(lambda a, b: a | b, cleared, F.lit(False)), F.lit(False))
+    return (with_actor(t, req.dropDuplicates(["request_id"])).join(owners, "event_id", "left")
+            .withColumn("outcome", F.when(F.col("_exists").isNull(), F.lit("not_found"))
+                        .when(~may_manage(F.col("_owner")), F.lit("forbidden"))
+                        .when(missing, F.lit("missing_fields")).otherwise(F.lit("ok"))))
+
+
 def patch_events(t: Tables, req: DataFrame) -> Change:
     """Sparse event edits by the owner or an admin: only fields named in ``set_fields`` change
     (an explicit NULL clears), the latest request per field wins, and a changed title gets a
-    new slug from it (base-id when another event holds the base)."""
-    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner"),
-                                 F.col("title").alias("_old_title"))
-    r = with_actor(t, req).join(owners, "event_id", "left")
-    outcome = (F.when(F.col("_owner").isNull(), F.lit("not_found"))
-               .when(~may_manage(F.col("_owner")), F.lit("forbidden")).otherwise(F.lit("ok")))
-    r = r.withColumn("outcome", outcome)
+    new slug from it, with the event's id where another event holds that. An edit that clears a
+    required field is refused whole. ``updated_at`` becomes the time of the latest edit."""
+    r = _screen_edits(t, req, "app_events")
     fields = [f for f in EVENT_PATCH_FIELDS if f in req.columns]
-    patches = _last_per_field(r.filter(F.col("outcome") == "ok"), ["event_id"], fields)
-    patched = _patch(t.app_events.withColumnRenamed("id", "event_id"), patches, ["event_id"], fields)
-    stamp = r.filter(F.col("outcome") == "ok").groupBy("event_id").agg(F.max("requested_at").alias("_at"))
-    patched = patched.join(stamp, "event_id", "left")
-    old = t.app_events.select(F.col("id").alias("event_id"), F.col("title").alias("_was"))
-    patched = patched.join(old, "event_id", "left")
-    retitled = F.col("title").isNotNull() & ~F.col("title").eqNullSafe(F.col("_was"))
-    patched = patched.withColumn("_retitled", retitled).withColumn("_base", slug_base(F.col("title")))
-    # A new base is taken when another event already holds it, or when an event with a lower
-    # id is retitled to the same base in this batch; then the event's id is appended.
-    held = t.app_events.select(F.col("slug").alias("_base"), F.col("id").alias("_holder"))
-    clash = (patched.filter("_retitled").select("event_id", "_base").join(held, "_base")
-             .filter(F.col("_holder") != F.col("event_id")).select("event_id").distinct()
-             .withColumn("_held", F.lit(True)))
-    first = (patched.filter("_retitled").groupBy("_base").agg(F.min("event_id").alias("_first")))
-    patched = patched.join(clash, "event_id", "left").join(first, "_base", "left")
-    fresh = F.when(F.col("_held").isNull() & (F.col("event_id") == F.col("_first")), F.col("_base")) \
-        .otherwise(F.concat(F.col("_base"), F.lit("-"), F.col("event_id").cast("string")))
-    events = (patched.withColumn("slug", F.when(F.col("_retitled"), fresh).otherwise(F.col("slug")))
-              .withColumn("updated_at", F.coalesce("_at", "updated_at"))
-              .withColumnRenamed("event_id", "id"))
-    outcomes = r.select("request_id", "event_id", "outcome")
-    return Change(outcomes, {"app_events": conform(events, "app_events")})
+    counted = r.filter(F.col("outcome") == "ok")
+    patches = _last_per_field(counted, ["event_id"], fields)
+    stamp = counted.groupBy("event_id").agg(F.max("requested_at").alias("_at"))
+    before = t.app_events.withColumnRenamed("id", "event_id").withColumn("_was", F.col("title"))
+    patched = materialize(_patch(before, patches, ["event_id"], fields).join(stamp, "event_id", "left")
+                          .withColumn("updated_at", F.coalesce("_at", "updated_at")).withColumnRenamed("event_id", "id"))
+    retitled = patched.filter(nonempty("title") & ~F.col("title").eqNullSafe(F.col("_was")))
+    slugs = free_slugs(retitled, t.app_events).withColumnRenamed("slug", "_slug")
+    events = patched.join(slugs, "id", "left").withColumn("slug", F.coalesce("_slug", "slug"))
+    return Change(r.select("request_id", "event_id", "outcome"), {"app_events": conform(events, "app_events")})
 
 
 def toggle_published(t: Tables, req: DataFrame) -> Change:
@@ -414,20 +413,20 @@ TIER_PATCH_FIELDS = ["name", "description", "price", "total_quantity", "max_per_
 
 def patch_ticket_types(t: Tables, req: DataFrame) -> Change:
     """Sparse tier edits keyed on (tier, event) by the event's manager, including activation;
-    the latest request per field wins; an empty patch or no matching tier changes nothing.
-    Capacity may fall below sales."""
-    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner")) \
-        .dropDuplicates(["event_id"])
-    r = with_actor(t, req).join(owners, "event_id", "left")
-    outcome = (F.when(F.col("_owner").isNull(), F.lit("not_found"))
-               .when(~may_manage(F.col("_owner")), F.lit("forbidden")).otherwise(F.lit("ok")))
-    r = r.withColumn("outcome", outcome)
+    the latest request per field wins; an empty patch or no matching tier changes nothing, and
+    neither does a missing list of perks. An edit that clears a required field is refused
+    whole. Capacity may fall below sales."""
+    r = _screen_edits(t, req, "ticket_types")
+    if "perks" in req.columns:
+        r = r.withColumn("set_fields", F.when(F.col("perks").isNull(), F.array_remove("set_fields", "perks"))
+                         .otherwise(F.col("set_fields")))
+        if isinstance(req.schema["perks"].dataType, T.ArrayType):
+            r = r.withColumn("perks", F.to_json("perks"))
     fields = [f for f in TIER_PATCH_FIELDS if f in req.columns]
     patches = _last_per_field(r.filter(F.col("outcome") == "ok"), ["ticket_type_id", "event_id"], fields)
     tiers = t.ticket_types.withColumnRenamed("id", "ticket_type_id")
-    patched = _patch(tiers, patches, ["ticket_type_id", "event_id"], fields).withColumnRenamed(
-        "ticket_type_id", "id")
-    return Change(r.select("request_id", "ticket_type_id", "outcome"),
+    patched = _patch(tiers, patches, ["ticket_type_id", "event_id"], fields).withColumnRenamed("ticket_type_id", "id")
+    return Change(r.select("request_id", "event_id", "ticket_type_id", "outcome"),
                   {"ticket_types": conform(patched, "ticket_types")})
 
 
@@ -506,26 +505,25 @@ def cancel_bookings(t: Tables, req: DataFrame) -> Change:
 
 def check_in_tickets(t: Tables, scans: DataFrame, admitted: DataFrame | None = None) -> Change:
     """Door check-in. Repeated deliveries of a scan are one scan; the trimmed code matches a
-    ticket case-insensitively. Outcome: 'not_found' (no ticket or its event missing),
+    ticket case-insensitively, the one with the lowest id among those whose event exists. Outcome: 'not_found' (no such ticket),
     'forbidden' (actor missing, banned, not staff, or an organizer who does not own the event),
     else by the ticket's status at that moment: 'ok' for the first authorized scan of an
     active ticket (which marks it used), 'ticket_used' after that, 'ticket_<status>' for other
     stored statuses ('ticket_unknown' when none is stored). ``admitted`` (ticket_id) lists tickets already admitted earlier."""
     distinct = scans.dropDuplicates(["scan_id"]).withColumn("_key", F.lower(trim_space(F.col("ticket_code"))))
-    tickets = (t.tickets.groupBy(F.lower("ticket_code").alias("_key"))
-               .agg(F.min_by(F.struct(F.col("id").alias("ticket_id"), "event_id", "status"), F.col("id")).alias("_t")))
-    owners = t.app_events.select(F.col("id").alias("_eid"), F.col("organizer_id").alias("_owner")) \
-        .dropDuplicates(["_eid"])
-    r = (with_actor(t, distinct.join(tickets, "_key", "left"))
-         .join(owners, F.col("_t.event_id") == F.col("_eid"), "left"))
+    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner")) \
+        .dropDuplicates(["event_id"])
+    tickets = (tickets_with_codes(t, distinct).join(owners, "event_id").groupBy("_key")
+               .agg(F.min_by(F.struct(F.col("id").alias("ticket_id"), "_owner", "status"), F.col("id")).alias("_t")))
+    r = with_actor(t, distinct.join(tickets, "_key", "left"))
     r = r.withColumn("ticket_id", F.col("_t.ticket_id"))
     if admitted is not None:
         r = r.join(admitted.select("ticket_id", F.lit(True).alias("_before")).dropDuplicates(["ticket_id"]),
                    "ticket_id", "left")
     else:
         r = r.withColumn("_before", F.lit(None).cast("boolean"))
-    authorized = may_manage(F.col("_owner"))
-    r = r.withColumn("_pre", F.when(F.col("_t").isNull() | F.col("_eid").isNull(), F.lit("not_found"))
+    authorized = may_manage(F.col("_t._owner"))
+    r = r.withColumn("_pre", F.when(F.col("_t").isNull(), F.lit("not_found"))
                      .when(~authorized, F.lit("forbidden")))
     status = F.col("_t.status")
     admissible = F.col("_pre").isNull() & (status == "active") & F.col("_before").isNull()

@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from boxoffice.functions.core import as_timestamp
 from boxoffice.sources.schemas import (
+    DEFAULTS,
     DOMAINS,
-    EVENT_DEFAULTS,
     FOREIGN_KEYS,
+    LOAD_TIMES,
     MAX_LENGTHS,
     NOT_NULL,
     RANGES,
@@ -204,20 +205,16 @@ def booking_consistency(t: Tables) -> DataFrame:
                       consistent.alias("consistent"))
 
 
+def default_value(table: str, column: str, as_of: str | dt.datetime) -> Column:
+    """What the database stores in ``column`` when a row comes without it."""
+    value = as_timestamp(as_of) if column in LOAD_TIMES else F.lit(DEFAULTS.get(table, {}).get(column))
+    return value.cast(SCHEMAS[table][column].dataType)
+
+
 def apply_defaults(df: DataFrame, table: str, as_of: str | dt.datetime) -> DataFrame:
     """Complete incoming rows to the full schema of ``table``: present columns are cast and
     kept (an explicit NULL stays NULL); absent columns get their declared default
-    (timestamps of creation and update = as_of), else NULL."""
-    present = set(df.columns)
-    defaults: dict[str, object] = dict(EVENT_DEFAULTS) if table == "app_events" else {}
-    cols = []
-    for field in SCHEMAS[table].fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        elif field.name in ("created_at", "updated_at"):
-            cols.append(as_timestamp(as_of).alias(field.name))
-        elif field.name in defaults:
-            cols.append(F.lit(defaults[field.name]).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    (times of creation and change = as_of), else NULL."""
+    return df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in df.columns else default_value(table, f.name, as_of)).alias(f.name)
+        for f in SCHEMAS[table].fields])

@@ -28,15 +28,13 @@ def _rows(df: DataFrame, source: str, source_id: str, kind: str, title, message,
 
 
 def booking_confirmed(bookings: DataFrame, events: DataFrame) -> DataFrame:
-    """'Booking Confirmed!' for each booking whose event exists, with ``booked_at``."""
+    """'Booking Confirmed!' for each booking whose event exists, sent when it was booked."""
     joined = bookings.join(events.select(F.col("id").alias("event_id"), F.col("title").alias("_title")),
                            "event_id")
     kind, title, _ = BOOKING_CONFIRMED
     message = F.concat(F.lit("🎟️ Booking Confirmed! "), F.col("_title"), F.lit(" — Ref: "),
                        F.col("booking_ref"))
-    return _rows(joined, "booking", "id", kind, F.lit(title), message).join(
-        bookings.select(F.col("id").alias("source_id"), F.col("created_at").alias("booked_at")),
-        "source_id")
+    return _rows(joined, "booking", "id", kind, F.lit(title), message, "created_at")
 
 
 def booking_cancelled(bookings: DataFrame, at: str | None = None) -> DataFrame:

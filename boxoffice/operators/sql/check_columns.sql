@@ -12,6 +12,12 @@ SELECT 'app_users', id, 'email', 'max_length' FROM app_users WHERE length(email)
 UNION ALL
 SELECT 'app_users', id, 'phone', 'max_length' FROM app_users WHERE length(phone) > 20
 UNION ALL
+SELECT 'app_users', id, 'avatar_url', 'max_length' FROM app_users WHERE length(avatar_url) > 255
+UNION ALL
+SELECT 'app_users', id, 'organization_name', 'max_length' FROM app_users WHERE length(organization_name) > 150
+UNION ALL
+SELECT 'app_users', id, 'organization_logo', 'max_length' FROM app_users WHERE length(organization_logo) > 255
+UNION ALL
 SELECT 'app_events' AS table_name, id AS row_id, 'category' AS column_name, 'not_null' AS rule FROM app_events WHERE category IS NULL
 UNION ALL
 SELECT 'app_events' AS table_name, id AS row_id, 'description' AS column_name, 'not_null' AS rule FROM app_events WHERE description IS NULL
@@ -40,6 +46,10 @@ SELECT 'app_events', id, 'title', 'max_length' FROM app_events WHERE length(titl
 UNION ALL
 SELECT 'app_events', id, 'tagline', 'max_length' FROM app_events WHERE length(tagline) > 300
 UNION ALL
+SELECT 'app_events', id, 'banner_url', 'max_length' FROM app_events WHERE length(banner_url) > 255
+UNION ALL
+SELECT 'app_events', id, 'venue_name', 'max_length' FROM app_events WHERE length(venue_name) > 200
+UNION ALL
 SELECT 'app_events', id, 'venue_city', 'max_length' FROM app_events WHERE length(venue_city) > 100
 UNION ALL
 SELECT 'app_events', id, 'virtual_link', 'max_length' FROM app_events WHERE length(virtual_link) > 500
@@ -116,6 +126,8 @@ SELECT 'tickets', id, 'attendee_name', 'max_length' FROM tickets WHERE length(at
 UNION ALL
 SELECT 'tickets', id, 'attendee_email', 'max_length' FROM tickets WHERE length(attendee_email) > 150
 UNION ALL
+SELECT 'tickets', id, 'qr_code_url', 'max_length' FROM tickets WHERE length(qr_code_url) > 500
+UNION ALL
 SELECT 'tickets', id, 'seat_number', 'max_length' FROM tickets WHERE length(seat_number) > 20
 UNION ALL
 SELECT 'coupons' AS table_name, id AS row_id, 'code' AS column_name, 'not_null' AS rule FROM coupons WHERE code IS NULL
@@ -156,6 +168,8 @@ SELECT 'notifications', id, 'type', 'domain' FROM notifications WHERE type IS NO
 UNION ALL
 SELECT 'notifications', id, 'title', 'max_length' FROM notifications WHERE length(title) > 200
 UNION ALL
+SELECT 'notifications', id, 'icon', 'max_length' FROM notifications WHERE length(icon) > 10
+UNION ALL
 SELECT 'notifications', id, 'link', 'max_length' FROM notifications WHERE length(link) > 500
 UNION ALL
 SELECT 'saved_events' AS table_name, id AS row_id, 'event_id' AS column_name, 'not_null' AS rule FROM saved_events WHERE event_id IS NULL

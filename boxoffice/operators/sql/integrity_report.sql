@@ -13,6 +13,12 @@ SELECT 'app_users', id, 'max_length' FROM app_users WHERE length(email) > 150
 UNION ALL
 SELECT 'app_users', id, 'max_length' FROM app_users WHERE length(phone) > 20
 UNION ALL
+SELECT 'app_users', id, 'max_length' FROM app_users WHERE length(avatar_url) > 255
+UNION ALL
+SELECT 'app_users', id, 'max_length' FROM app_users WHERE length(organization_name) > 150
+UNION ALL
+SELECT 'app_users', id, 'max_length' FROM app_users WHERE length(organization_logo) > 255
+UNION ALL
 SELECT 'app_users', id, 'unique' FROM app_users WHERE CAST(id AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM app_users WHERE CAST(id AS VARCHAR) IS NOT NULL GROUP BY CAST(id AS VARCHAR) HAVING COUNT(*) > 1)
 UNION ALL
 SELECT 'app_users', id, 'unique' FROM app_users WHERE lower(email) IN (SELECT lower(email) FROM app_users WHERE lower(email) IS NOT NULL GROUP BY lower(email) HAVING COUNT(*) > 1)
@@ -45,6 +51,10 @@ SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(title) > 200
 UNION ALL
 SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(tagline) > 300
 UNION ALL
+SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(banner_url) > 255
+UNION ALL
+SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(venue_name) > 200
+UNION ALL
 SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(venue_city) > 100
 UNION ALL
 SELECT 'app_events', id, 'max_length' FROM app_events WHERE length(virtual_link) > 500
@@ -133,6 +143,8 @@ SELECT 'tickets', id, 'max_length' FROM tickets WHERE length(attendee_name) > 10
 UNION ALL
 SELECT 'tickets', id, 'max_length' FROM tickets WHERE length(attendee_email) > 150
 UNION ALL
+SELECT 'tickets', id, 'max_length' FROM tickets WHERE length(qr_code_url) > 500
+UNION ALL
 SELECT 'tickets', id, 'max_length' FROM tickets WHERE length(seat_number) > 20
 UNION ALL
 SELECT 'tickets', id, 'unique' FROM tickets WHERE CAST(id AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM tickets WHERE CAST(id AS VARCHAR) IS NOT NULL GROUP BY CAST(id AS VARCHAR) HAVING COUNT(*) > 1)
@@ -185,6 +197,8 @@ SELECT 'notifications', id, 'domain' FROM notifications WHERE type IS NOT NULL A
 UNION ALL
 SELECT 'notifications', id, 'max_length' FROM notifications WHERE length(title) > 200
 UNION ALL
+SELECT 'notifications', id, 'max_length' FROM notifications WHERE length(icon) > 10
+UNION ALL
 SELECT 'notifications', id, 'max_length' FROM notifications WHERE length(link) > 500
 UNION ALL
 SELECT 'notifications', id, 'unique' FROM notifications WHERE CAST(id AS VARCHAR) IN (SELECT CAST(id AS VARCHAR) FROM notifications WHERE CAST(id AS VARCHAR) IS NOT NULL GROUP BY CAST(id AS VARCHAR) HAVING COUNT(*) > 1)

@@ -1,7 +1,7 @@
 WITH n AS (SELECT DISTINCT * FROM notifications),
 r AS (
   SELECT user_id, id, title, is_read,
-         CAST(floor(epoch(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch(created_at)) AS BIGINT) AS s,
+         CAST(floor((epoch_us(TIMESTAMPTZ '2026-10-01 00:00:00+00') - epoch_us(created_at)) / 1000000) AS BIGINT) AS s,
          ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS pos
   FROM n
 )

@@ -92,22 +92,28 @@ def ticket_manifest(t: Tables) -> DataFrame:
 
 def resolve_codes(t: Tables, codes: DataFrame, code_col: str = "code") -> DataFrame:
     """Match typed codes to tickets case-insensitively (one ticket per code: the lowest id)."""
-    tickets = (t.tickets.groupBy(F.lower("ticket_code").alias("_key"))
+    keyed_codes = codes.withColumn("_key", F.lower(code_col))
+    tickets = (tickets_with_codes(t, keyed_codes).groupBy("_key")
                .agg(F.min_by(F.struct("id", "status", "attendee_name", "ticket_type_id",
                                       "event_id"), F.col("id")).alias("_t")))
-    return (codes.withColumn("_key", F.lower(code_col))
-            .join(tickets, "_key", "left").drop("_key"))
+    return keyed_codes.join(tickets, "_key", "left").drop("_key")
+
+
+def tickets_with_codes(t: Tables, codes: DataFrame) -> DataFrame:
+    """The tickets whose lower-case code is among ``codes._key``, with that ``_key``. A few codes
+    are broadcast, and no other ticket is shuffled."""
+    return t.tickets.withColumn("_key", F.lower("ticket_code")).join(codes.select("_key").distinct(), "_key", "left_semi")
 
 
 def verify_tickets(t: Tables, codes: DataFrame) -> DataFrame:
     """Public validity check per distinct trimmed code: valid only for an active ticket whose
     tier and event exist; unknown codes are invalid with reason 'not_found'."""
-    typed = codes.select(trim_space(F.col("ticket_code")).alias("code")).distinct()
-    tickets = (t.tickets.join(_tiers(t), "ticket_type_id").join(_events(t), "event_id")
-               .groupBy(F.lower("ticket_code").alias("_key"))
+    typed = codes.select(trim_space(F.col("ticket_code")).alias("code")).distinct().withColumn("_key", F.lower("code"))
+    tickets = (tickets_with_codes(t, typed).join(_tiers(t), "ticket_type_id").join(_events(t), "event_id")
+               .groupBy("_key")
                .agg(F.min_by(F.struct("status", "attendee_name", "ticket_type_name", "event_title"),
                              F.col("id")).alias("_t")))
-    found = typed.withColumn("_key", F.lower("code")).join(tickets, "_key", "left")
+    found = typed.join(tickets, "_key", "left")
     return found.select(
         "code",
         F.coalesce(F.col("_t.status") == "active", F.lit(False)).alias("valid"),
@@ -210,7 +216,8 @@ def notification_feed(t: Tables, as_of: str | dt.datetime, limit: int = 20,
     The rank filter plans as a per-partition group limit before the shuffle."""
     w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
     clock = int(to_utc_datetime(as_of).timestamp())
-    seconds = F.lit(clock) - F.unix_seconds("created_at")
+    # Whole seconds of the age, not of the time: a part of a second has not passed yet.
+    seconds = F.floor((F.lit(clock * 1_000_000) - F.unix_micros("created_at")) / F.lit(1_000_000))
     ranked = distinct_notifications(t).withColumn("pos", F.row_number().over(w))
     return (ranked.filter((F.col("pos") > offset) & (F.col("pos") <= offset + limit))
             .select("user_id", "id", F.col("pos").cast("int").alias("pos"), "title", "is_read",
@@ -324,10 +331,14 @@ def waitlist_positions(t: Tables) -> DataFrame:
     joined = F.struct(F.col("joined_at").isNull().alias("late"), "joined_at", "id")
     queue = (t.waitlist.join(sold_out, ["ticket_type_id", "event_id"])
              .groupBy("ticket_type_id", "event_id", "user_id").agg(F.min(joined).alias("joined")))
-    order = [F.col("ticket_type_id"), F.col("joined")]
-    ranked = global_rank(queue, order)
+    return queue_places(queue).select(
+        "ticket_type_id", "event_id", "user_id", F.col("joined.joined_at").alias("joined_at"), "position")
+
+
+def queue_places(queue: DataFrame) -> DataFrame:
+    """Add ``position``: the place 1, 2, 3, ... in the queue of ``ticket_type_id`` by the struct
+    ``joined``. However long a queue is, no task gets it whole."""
+    ranked = global_rank(queue, [F.col("ticket_type_id"), F.col("joined")])
     # The rank over all queues less the one where the tier's own queue begins.
     start = ranked.groupBy("ticket_type_id").agg(F.min("rank").alias("start"))
-    return ranked.join(start, "ticket_type_id").select(
-        "ticket_type_id", "event_id", "user_id", F.col("joined.joined_at").alias("joined_at"),
-        (F.col("rank") - F.col("start") + 1).alias("position"))
+    return ranked.join(start, "ticket_type_id").withColumn("position", F.col("rank") - F.col("start") + 1).drop("rank", "start")

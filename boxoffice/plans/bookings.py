@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from boxoffice.operators import booking as bk
 from boxoffice.operators.notifications import booking_confirmed
 from boxoffice.plans.runtime import job_dir, materialize
+from boxoffice.sources.schemas import DEFAULTS
 from boxoffice.sources.tables import Tables, conform
 
 OUTCOME_COLUMNS = ["request_id", "outcome", "booking_id", "booking_ref", "status", "payment_status",
@@ -139,5 +140,5 @@ def write_bookings(t: Tables, requests: DataFrame, outcomes: DataFrame, salt: st
     confirmations = booking_confirmed(
         t.spark.read.parquet(target("bookings")), t.app_events)
     notes = bk.next_ids(confirmations, t.notifications, [F.col("source_id").asc()], "id")
-    conform(notes.withColumn("created_at", F.col("booked_at")), "notifications") \
+    conform(notes.withColumn("icon", F.lit(DEFAULTS["notifications"]["icon"])), "notifications") \
         .write.mode("overwrite").parquet(target("notifications"))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxoffice.plans import bookings, maintenance, notices, reports
+from boxoffice.plans import bookings, maintenance, nightly, notices, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -40,3 +40,9 @@ JOBS.update({
     for name in ["validate_bookings", "allocate_inventory", "price_booking_items", "apply_coupons",
                  "adjust_counters"]
 })
+JOBS.update({
+    name: getattr(nightly, name)
+    for name in ["also_booked", "buyer_retention", "coupon_report", "notify_waitlist", "patch_events",
+                 "patch_ticket_types"]
+})
+JOBS["erase_users"] = nightly.erase_banned_users

@@ -14,7 +14,7 @@ from boxoffice.operators import dashboards as dash
 from boxoffice.operators import integrity
 from boxoffice.plans.runtime import REPORT_CLOCK, job_dir
 from boxoffice.sources import io
-from boxoffice.sources.schemas import STATE_TABLES
+from boxoffice.sources.schemas import SCHEMAS, STATE_TABLES
 from boxoffice.sources.tables import Tables
 
 
@@ -96,3 +96,19 @@ def refresh_dashboards(spark: SparkSession, folder: str, as_of: str = REPORT_CLO
         counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_written"))
                       .select(F.lit(name).alias("dashboard"), "rows_written"))
     return reduce(lambda a, b: a.unionByName(b), counts)
+
+
+def complete_tables(spark: SparkSession, exports: dict[str, DataFrame], as_of: str = REPORT_CLOCK) -> DataFrame:
+    """Load sparse exports: write each table with its full schema, absent columns filled with the
+    database's defaults. Returns each absent column with its default as text and the rows filled."""
+    filled = []
+    for name, rows in exports.items():
+        path = job_dir(spark, "complete_tables", name)
+        integrity.apply_defaults(rows, name, as_of).write.mode("overwrite").parquet(path)
+        absent = [c for c in SCHEMAS[name].names if c not in rows.columns]
+        if absent:
+            values = F.array(*[F.struct(F.lit(c).alias("column_name"), integrity.default_value(name, c, as_of).cast("string")
+                                        .alias("value")) for c in absent])
+            filled.append(spark.read.schema(SCHEMAS[name]).parquet(path).agg(F.count(F.lit(1)).alias("rows_filled"))
+                          .select(F.lit(name).alias("table_name"), F.inline(values), "rows_filled"))
+    return reduce(DataFrame.unionByName, filled).select("table_name", "column_name", "value", "rows_filled")

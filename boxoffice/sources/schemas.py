@@ -92,6 +92,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", LONG), ("user_id", LONG), ("event_id", LONG), ("ticket_type_id", LONG),
         ("joined_at", TS), ("notified", BOOL),
     ),
+    "event_edits": _struct(
+        ("request_id", LONG), ("seq", LONG), ("requested_at", TS), ("actor_id", LONG), ("event_id", LONG),
+        ("set_fields", T.ArrayType(STR)), ("title", STR), ("tagline", STR), ("description", STR),
+        ("category", STR), ("format", STR), ("venue_name", STR), ("venue_address", STR), ("venue_city", STR),
+        ("virtual_link", STR), ("start_datetime", TS), ("end_datetime", TS), ("registration_deadline", TS),
+        ("min_age", INT), ("tags", STR),
+    ),
+    "tier_edits": _struct(
+        ("request_id", LONG), ("seq", LONG), ("requested_at", TS), ("actor_id", LONG), ("event_id", LONG),
+        ("ticket_type_id", LONG), ("set_fields", T.ArrayType(STR)), ("name", STR), ("description", STR),
+        ("price", MONEY), ("total_quantity", INT), ("max_per_booking", INT), ("sale_start", TS), ("sale_end", TS),
+        ("perks", T.ArrayType(STR)), ("color", STR), ("is_active", BOOL),
+    ),
 }
 
 # The ten tables of the operational database; the last two are raw request feeds.
@@ -142,16 +155,17 @@ DOMAINS: dict[str, dict[str, list[str]]] = {
 
 # Declared character limits of text columns.
 MAX_LENGTHS: dict[str, dict[str, int]] = {
-    "app_users": {"full_name": 100, "email": 150, "phone": 20},
-    "app_events": {"slug": 250, "title": 200, "tagline": 300, "venue_city": 100,
+    "app_users": {"full_name": 100, "email": 150, "phone": 20, "avatar_url": 255, "organization_name": 150,
+                  "organization_logo": 255},
+    "app_events": {"slug": 250, "title": 200, "tagline": 300, "banner_url": 255, "venue_name": 200, "venue_city": 100,
                    "virtual_link": 500, "tags": 500},
     "ticket_types": {"name": 100, "color": 20},
     "bookings": {"booking_ref": 20, "coupon_code": 50},
     "tickets": {"ticket_code": 50, "attendee_name": 100, "attendee_email": 150,
-                "seat_number": 20},
+                "qr_code_url": 500, "seat_number": 20},
     "coupons": {"code": 50},
     "reviews": {"title": 200},
-    "notifications": {"title": 200, "link": 500},
+    "notifications": {"title": 200, "icon": 10, "link": 500},
 }
 
 # Inclusive value ranges (the database's CHECK constraints).
@@ -191,13 +205,20 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
     ("booking_items", "ticket_type_id", "ticket_types"),
 ]
 
-# Declared column defaults of events, applied to absent columns of incoming rows.
-EVENT_DEFAULTS: dict[str, object] = {
-    "format": "in-person",
-    "status": "draft",
-    "is_featured": False,
-    "min_age": 0,
+# Declared column defaults, applied to absent columns of incoming rows. Times of creation and
+# change default to the time of the load.
+DEFAULTS: dict[str, dict[str, object]] = {
+    "app_users": {"role": "attendee", "is_verified": False, "is_banned": False, "total_points": 0},
+    "app_events": {"format": "in-person", "status": "draft", "is_featured": False, "min_age": 0},
+    "ticket_types": {"price": 0, "sold_quantity": 0, "max_per_booking": 10, "color": "#7c3aed", "is_active": True},
+    "bookings": {"status": "pending", "payment_method": "free", "payment_status": "pending", "discount_amount": 0},
+    "tickets": {"status": "active"},
+    "coupons": {"max_uses": 100, "used_count": 0, "min_booking_amount": 0, "is_active": True},
+    "reviews": {"is_approved": True},
+    "notifications": {"type": "system", "icon": "🔔", "is_read": False},
+    "waitlist": {"notified": False},
 }
+LOAD_TIMES = ["created_at", "updated_at", "saved_at", "joined_at"]
 
 # Dated fact tables, written split by creation month.
 DATED_FACTS = {"bookings": "created_at", "tickets": "created_at", "notifications": "created_at"}

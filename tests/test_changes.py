@@ -10,41 +10,42 @@ from boxoffice.sources.tables import Tables
 
 
 def sequential_check_in(scans, tickets, events, users):
-    """Door check-in one scan at a time, in seq order."""
+    """Door check-in one scan at a time, in seq order: scan_id -> (ticket_id, outcome)."""
+    owner = dict(zip(events["id"], events["organizer_id"]))
     by_code = {}
     for r in tickets.sort_values("id").itertuples():
-        by_code.setdefault(r.ticket_code.lower(), r)
-    owner = dict(zip(events["id"], events["organizer_id"]))
+        if r.event_id in owner:
+            by_code.setdefault(r.ticket_code.lower(), r)
     role = dict(zip(users["id"], users["role"]))
     banned = dict(zip(users["id"], users["is_banned"]))
     status = {r.id: r.status for r in tickets.itertuples()}
     out = {}
     for s in scans.drop_duplicates("scan_id").sort_values("seq").itertuples():
         ticket = by_code.get(s.ticket_code.strip().lower())
-        if ticket is None or ticket.event_id not in owner:
-            out[s.scan_id] = "not_found"
+        if ticket is None:
+            out[s.scan_id] = (None, "not_found")
             continue
         r = role.get(s.actor_id)
         allowed = (s.actor_id in role and not banned.get(s.actor_id)
                    and (r == "admin" or (r == "organizer" and owner[ticket.event_id] == s.actor_id)))
         if not allowed:
-            out[s.scan_id] = "forbidden"
+            out[s.scan_id] = (ticket.id, "forbidden")
         elif status[ticket.id] == "active":
             status[ticket.id] = "used"
-            out[s.scan_id] = "ok"
+            out[s.scan_id] = (ticket.id, "ok")
         else:
-            out[s.scan_id] = f"ticket_{status[ticket.id] or 'unknown'}"
+            out[s.scan_id] = (ticket.id, f"ticket_{status[ticket.id] or 'unknown'}")
     return out
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_check_in_matches_sequential_model(spark, data_root, sf):
     t = Tables(spark, os.path.join(data_root, sf))
-    got = {r.scan_id: r.outcome for r in ch.check_in_tickets(t, t.ticket_scans).outcomes.collect()}
+    got = {r.scan_id: (r.ticket_id, r.outcome) for r in ch.check_in_tickets(t, t.ticket_scans).outcomes.collect()}
     want = sequential_check_in(t.ticket_scans.toPandas(), t.tickets.toPandas(),
                                t.app_events.toPandas(), t.app_users.toPandas())
     assert got == want
-    assert "ok" in want.values()
+    assert "ok" in {outcome for _, outcome in want.values()}
 
 
 def test_publish_parity(spark):
@@ -190,13 +191,55 @@ def test_repeated_and_banned_deletions(spark):
 
 
 def test_sparse_edits_take_the_last_value_per_field(spark):
-    events = spark.createDataFrame([(10, 1, "Old", "old", "t", "d"), (11, 1, "Jazz", "jazz", "t", "d")],
-                                   "id long, organizer_id long, title string, slug string, tagline string, description string")
+    # Made-up edits: the third clears a required field and is refused whole, the fourth clears an optional one.
+    events = spark.createDataFrame([(10, 1, "Old", "old", "t", "d", "x"), (11, 1, "Jazz", "Jazz", "t", "d", "x")],
+                                   "id long, organizer_id long, title string, slug string, tagline string, description string, tags string")
     t = Tables.of(spark, {"app_users": _people(spark), "app_events": events})
     req = spark.createDataFrame(
-        [(1, 1, 10, 1, ["title", "tagline"], "First", "x", None), (2, 2, 10, 1, ["title"], "Jazz", "stray", None),
-         (3, 3, 10, 1, ["description"], None, None, None)],
+        [(1, 1, 10, 1, ["title", "tagline"], "First", "x", None, None), (2, 2, 10, 1, ["title"], "Jazz", "stray", None, None),
+         (3, 3, 10, 1, ["description", "tagline"], None, "refused", None, None), (4, 4, 10, 2, ["tags"], None, None, None, None)],
         "request_id long, seq long, event_id long, actor_id long, set_fields array<string>, title string, "
-        "tagline string, description string")
-    row = ch.patch_events(t, req).tables["app_events"].filter("id = 10").first()
-    assert (row.title, row.tagline, row.description, row.slug) == ("Jazz", "x", None, "jazz-10")
+        "tagline string, description string, tags string")
+    change = ch.patch_events(t, req)
+    row = change.tables["app_events"].filter("id = 10").first()
+    assert (row.title, row.tagline, row.description, row.tags, row.slug) == ("Jazz", "x", "d", None, "jazz-10")
+    assert {r.request_id: r.outcome for r in change.outcomes.collect()} == {1: "ok", 2: "ok", 3: "missing_fields", 4: "ok"}
+
+
+def test_no_slug_is_held_twice(spark):
+    # Made-up events: the title's slug and the one with the id are both held by others.
+    events = spark.createDataFrame([(10, 1, "Old", "old"), (11, 1, "A", "jazz"), (12, 1, "B", "JAZZ-10")],
+                                   "id long, organizer_id long, title string, slug string")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events})
+    req = spark.createDataFrame([(1, 1, 10, 1, ["title"], "Jazz")],
+                                "request_id long, seq long, event_id long, actor_id long, set_fields array<string>, title string")
+    slugs = [r.slug.lower() for r in ch.patch_events(t, req).tables["app_events"].collect()]
+    assert len(set(slugs)) == 3 and "jazz-10-10" in slugs
+
+
+def test_tier_edits_take_lists_of_perks(spark):
+    tiers = spark.createDataFrame([(5, 10, "VIP", '["Old"]', 3), (6, 10, "Hall", '["Old"]', 3)],
+                                  "id long, event_id long, name string, perks string, total_quantity int")
+    events = spark.createDataFrame([(10, 1)], "id long, organizer_id long")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events, "ticket_types": tiers})
+    req = spark.createDataFrame(
+        [(1, 1, 10, 5, 1, ["perks"], ["Drink", "Seat"], None), (2, 2, 10, 6, 1, ["perks"], None, None),
+         (3, 3, 10, 6, 1, ["total_quantity"], None, None), (4, 4, 99, 6, 1, ["total_quantity"], None, 9)],
+        "request_id long, seq long, event_id long, ticket_type_id long, actor_id long, set_fields array<string>, "
+        "perks array<string>, total_quantity int")
+    change = ch.patch_ticket_types(t, req)
+    assert {r.id: (r.perks, r.total_quantity) for r in change.tables["ticket_types"].collect()} == {
+        5: ('["Drink","Seat"]', 3), 6: ('["Old"]', 3)}
+    assert sorted(r.outcome for r in change.outcomes.collect()) == ["missing_fields", "not_found", "ok", "ok"]
+
+
+def test_a_ticket_without_event_hides_no_other(spark):
+    # Made-up tickets whose codes differ in case only; the first one's event is unknown.
+    events = spark.createDataFrame([(10, 1)], "id long, organizer_id long")
+    tickets = spark.createDataFrame([(1, "TKT-A", 99, "active"), (2, "tkt-a", 10, "active"), (3, "TKT-B", 99, "active")],
+                                    "id long, ticket_code string, event_id long, status string")
+    t = Tables.of(spark, {"app_users": _people(spark), "app_events": events, "tickets": tickets})
+    scans = spark.createDataFrame([(1, 1, 1, " TKT-A "), (2, 2, 1, "TKT-B")], "scan_id long, seq long, actor_id long, ticket_code string")
+    scans = scans.selectExpr("*", "CAST(NULL AS TIMESTAMP) AS scanned_at")
+    got = {r.scan_id: (r.ticket_id, r.outcome) for r in ch.check_in_tickets(t, scans).outcomes.collect()}
+    assert got == {1: (2, "ok"), 2: (None, "not_found")}
