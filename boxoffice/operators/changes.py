@@ -503,38 +503,40 @@ def cancel_bookings(t: Tables, req: DataFrame) -> Change:
                   {"notifications": _inbox(t, messages)})
 
 
-def check_in_tickets(t: Tables, scans: DataFrame, admitted: DataFrame | None = None) -> Change:
+def match_scans(t: Tables, scans: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Scans, whose ``_key`` is the typed code, with ``ticket_id`` and stored ``ticket_status`` of the ticket in ``tickets`` that has this
+    ``_key``, and with ``refused``: 'not_found', 'forbidden' or NULL."""
+    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner")) \
+        .dropDuplicates(["event_id"])
+    matched = tickets.join(owners, "event_id").groupBy("_key").agg(
+        F.min_by(F.struct(F.col("id").alias("ticket_id"), "_owner", "status"), F.col("id")).alias("_t"))
+    r = with_actor(t, scans.join(matched, "_key", "left"))
+    refused = F.when(F.col("_t").isNull(), F.lit("not_found")).when(~may_manage(F.col("_t._owner")), F.lit("forbidden"))
+    return r.withColumns({"ticket_id": F.col("_t.ticket_id"), "ticket_status": F.col("_t.status"), "refused": refused})
+
+
+def scan_key() -> Column:
+    """The typed code of a scan as it is looked up."""
+    return F.lower(trim_space(F.col("ticket_code")))
+
+
+def check_in_tickets(t: Tables, scans: DataFrame) -> Change:
     """Door check-in. Repeated deliveries of a scan are one scan; the trimmed code matches a
-    ticket case-insensitively, the one with the lowest id among those whose event exists. Outcome: 'not_found' (no such ticket),
+    ticket case-insensitively, the one with the lowest id among those whose event exists. Outcome:
+    'not_found' (no such ticket),
     'forbidden' (actor missing, banned, not staff, or an organizer who does not own the event),
     else by the ticket's status at that moment: 'ok' for the first authorized scan of an
     active ticket (which marks it used), 'ticket_used' after that, 'ticket_<status>' for other
-    stored statuses ('ticket_unknown' when none is stored). ``admitted`` (ticket_id) lists tickets already admitted earlier."""
-    distinct = scans.dropDuplicates(["scan_id"]).withColumn("_key", F.lower(trim_space(F.col("ticket_code"))))
-    owners = t.app_events.select(F.col("id").alias("event_id"), F.col("organizer_id").alias("_owner")) \
-        .dropDuplicates(["event_id"])
-    tickets = (tickets_with_codes(t, distinct).join(owners, "event_id").groupBy("_key")
-               .agg(F.min_by(F.struct(F.col("id").alias("ticket_id"), "_owner", "status"), F.col("id")).alias("_t")))
-    r = with_actor(t, distinct.join(tickets, "_key", "left"))
-    r = r.withColumn("ticket_id", F.col("_t.ticket_id"))
-    if admitted is not None:
-        r = r.join(admitted.select("ticket_id", F.lit(True).alias("_before")).dropDuplicates(["ticket_id"]),
-                   "ticket_id", "left")
-    else:
-        r = r.withColumn("_before", F.lit(None).cast("boolean"))
-    authorized = may_manage(F.col("_t._owner"))
-    r = r.withColumn("_pre", F.when(F.col("_t").isNull(), F.lit("not_found"))
-                     .when(~authorized, F.lit("forbidden")))
-    status = F.col("_t.status")
-    admissible = F.col("_pre").isNull() & (status == "active") & F.col("_before").isNull()
-    first = r.filter(admissible).groupBy("ticket_id").agg(F.min("seq").alias("_first"))
-    r = r.join(first, "ticket_id", "left")
-    outcome = F.coalesce(
-        F.col("_pre"),
-        F.when(F.col("_before").isNotNull(), F.lit("ticket_used"))
-        .when(status == "active", F.when(F.col("seq") == F.col("_first"), F.lit("ok")).otherwise(F.lit("ticket_used")))
-        .otherwise(F.concat(F.lit("ticket_"), F.coalesce(status, F.lit("unknown")))))
-    r = r.withColumn("outcome", outcome)
+    stored statuses ('ticket_unknown' when none is stored)."""
+    distinct = scans.dropDuplicates(["scan_id"]).withColumn("_key", scan_key())
+    r = match_scans(t, distinct, tickets_with_codes(t, distinct))
+    status = F.col("ticket_status")
+    first = (r.filter(F.col("refused").isNull() & (status == "active")).groupBy("ticket_id")
+             .agg(F.min("seq").alias("_first")))
+    r = r.join(first, "ticket_id", "left").withColumn("outcome", F.coalesce(
+        F.col("refused"),
+        F.when(status == "active", F.when(F.col("seq") == F.col("_first"), F.lit("ok")).otherwise(F.lit("ticket_used")))
+        .otherwise(F.concat(F.lit("ticket_"), F.coalesce(status, F.lit("unknown"))))))
     outcomes = r.select("scan_id", "ticket_id", "outcome", "seq", "scanned_at", "actor_id")
     admits = outcomes.filter(F.col("outcome") == "ok").select(
         F.col("ticket_id").alias("id"), F.col("scanned_at").alias("_at"), F.col("actor_id").alias("_by"))
