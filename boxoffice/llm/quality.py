@@ -104,8 +104,8 @@ def stem_rule(name: str, weights: dict[str, float]) -> Rule:
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text",
                 sample_rows: int = 2000) -> list[Rule]:
-    """``rules`` by falling rejections per second, as measured on up to ``sample_rows`` rows
-    drawn from all over ``docs``. On an empty sample the order stays."""
+    """``rules`` by falling rejections per second, as measured on about ``sample_rows`` rows
+    drawn from all over ``docs``, where they lie. On an empty sample the order stays."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spent, rejected = [0.0] * len(rules), [0] * len(rules)
@@ -119,7 +119,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...], text_col: str = "text"
         yield pd.DataFrame({"rule": range(len(rules)), "spent": spent, "rejected": rejected})
 
     sample = (docs.select(F.col(text_col).cast("binary").alias("text"))
-              .sample(fraction=0.1, seed=1).limit(sample_rows))
+              .sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=1))
     measured = (sample.mapInPandas(measure, "rule int, spent double, rejected long")
                 .groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("spent").alias("spent")).collect())
     gain = {r["rule"]: r["rejected"] / max(r["spent"], 1e-9) for r in measured}
