@@ -10,8 +10,10 @@ a field that recur word for word, for which fewer documents are enough.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from boxoffice.llm.tables import keep
 
@@ -81,6 +83,16 @@ def recurring_lines(filed: DataFrame, min_texts: int = MIN_TEXTS, min_copies: in
     return parsed.join(frequent, "template").select("line_key").unionByName(copied).distinct()
 
 
+@F.pandas_udf(T.StringType())
+def _without_lines(texts: pd.Series, positions: pd.Series) -> pd.Series:
+    """Texts without the lines at ``positions``; null where there are none."""
+    out = []
+    for text, dropped in zip(texts, positions):
+        gone = () if dropped is None else set(dropped.tolist())
+        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else None)
+    return pd.Series(out, dtype=object)
+
+
 def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: str = "doc_id",
                          text_col: str = "text", min_copies: int = MIN_COPIES) -> DataFrame:
     """The id, ``n_lines``, ``n_dropped`` and ``text`` without recurring lines for every row.
@@ -95,8 +107,8 @@ def drop_recurring_lines(docs: DataFrame, min_texts: int = MIN_TEXTS, id_col: st
     rows = docs.select(F.col(id_col), F.col(text_col).alias("text"),
                        F.md5(F.col(text_col).cast("binary")).alias("text_key"))
     lines = F.split("text", "\n", -1)
-    held = F.when(F.col("positions").isNull(), F.col("text")).otherwise(F.array_join(
-        F.filter(lines, lambda line, i: ~F.array_contains("positions", i)), "\n"))
+    # Only texts that lose lines go to Python.
+    held = F.coalesce(_without_lines(F.when(F.col("positions").isNotNull(), F.col("text")), "positions"), "text")
     return rows.join(found, "text_key", "left").select(
         id_col, F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.coalesce(F.size("positions"), F.lit(0)).alias("n_dropped"), held.alias("text"))
