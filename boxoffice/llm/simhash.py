@@ -13,7 +13,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxoffice.llm.components import connected_components
@@ -67,18 +67,19 @@ def link_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     keys = F.array(*[F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m).cast("long")))
                      for i, m in enumerate(signed)])
-    block = Window.partitionBy("block")
-    shared = keep(
-        prints.select("print", F.explode(keys).alias("block"))
-        .select("block", "print", F.min("print").over(block).alias("low"),
-                F.max("print").over(block).alias("high"))
-        .filter("low < high"))
+    blocks = prints.select("print", F.explode(keys).alias("block"))
+    ends = keep(blocks.groupBy("block").agg(F.min("print").alias("low"), F.max("print").alias("high")).filter("low < high"))
+    shared = keep(blocks.join(ends, "block"))
     hung = shared.select("print", F.explode(F.array("low", "high")).alias("end"))
     near = connected_components(hung.filter(_bits_apart("print", "end") <= distance)
                                 .filter("print != end").distinct())
     rooted = keep(shared.select("block", "print").join(
         near.withColumnRenamed("node", "print"), "print", "left")
         .select("block", "print", F.coalesce("root", "print").alias("root")))
+    # Where all of a block hang together already, there is no link to look for.
+    apart = keep(rooted.groupBy("block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+                 .filter("low < high").select("block"))
+    rooted = keep(rooted.join(apart, "block", "left_semi"))
     other = rooted.select("block", F.col("print").alias("print2"), F.col("root").alias("root2"))
     across = (rooted.join(other, "block").filter("root < root2")
               .filter(_bits_apart("print", "print2") <= distance).select("root", "root2").distinct())
