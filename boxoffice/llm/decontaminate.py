@@ -107,6 +107,14 @@ class Benchmark:
                 alike = shingle_similarity(Counter(shingles[start:start + size].tolist()), self.bags[item])
                 if alike >= self.threshold and (alike, -start) > best.get(item, (0,))[:2]:
                     best[item] = (alike, -start, size)
+        # A text that lacks a little of an item is shorter than it: as a whole it is a window, too.
+        size = len(shingles)
+        if known[-1] >= self.threshold * size:
+            _, items = self.index.near(np.array([majority_bits(shingles)], np.uint64))
+            for item in items[(self.sizes[items] > size) & (self.threshold * self.sizes[items] <= size)].tolist():
+                alike = shingle_similarity(Counter(shingles.tolist()), self.bags[item])
+                if alike >= self.threshold:
+                    best[item] = (alike, 0, size)
         return [(self.ids[i], -start, size + SHINGLE_WORDS - 1, alike)
                 for i, (alike, start, size) in sorted(best.items())]
 
@@ -129,8 +137,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, threshold: float = SIMI
 
     Returns the document's id, the item's id, ``first_word`` and ``n_words`` of the most similar
     window and its ``similarity``. Words are cut at ASCII white space, ASCII letters lower-cased.
-    A document shorter than an item is not compared with it; items under five words, empty or
-    null have no shingle and are never found. The benchmark goes to the tasks in blocks of
+    A document shorter than an item is compared with it as a whole; items under five words, empty or
+    null have no shingle and are never found. Repeated document rows give their matches each, repeated
+    items one. The benchmark goes to the tasks in blocks of
     bounded size, with one pass over the documents for each block.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text"))
