@@ -53,31 +53,36 @@ def count_ngrams(texts: DataFrame) -> np.ndarray:
 
 
 def log_ratios(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
-    """Log ratio of the two models by bucket. The target's own mean is taken off, else a document
-    of the target's kind would weigh the more the longer it is."""
+    """Log ratio of the two models by bucket."""
     expected = raw * (target.sum() / max(raw.sum(), 1))
-    ratios = np.log((target + PRIOR) / (expected + PRIOR))
-    return (ratios - (ratios @ target) / max(target.sum(), 1)).astype(np.float32)
+    return np.log((target + PRIOR) / (expected + PRIOR))
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """Draw ``share`` of the rows of ``docs``, favouring texts like those of ``target``.
 
-    Returns for every row the id, ``log_weight``, ``score`` (with noise fixed by the id) and
-    ``kept``, true for the rows drawn. Null and empty texts have weight one. Rows that tie are
+    Returns for every row the id, ``log_weight`` (the ratio of the two models), ``log_length`` (the ratio that a target text of
+    its length has on average), ``score`` and ``kept``, true for the rows drawn. The score is the weight less the
+    average, as a text of the target's kind would else weigh the more the longer it is, with noise
+    fixed by the id. Null and empty texts have weight one. Rows that tie are
     taken by id; repeated rows count each.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(count_ngrams(target), count_ngrams(texts)))
+    wanted = count_ngrams(target)
+    ratios = log_ratios(wanted, count_ngrams(texts))
+    mean = float(ratios @ wanted / max(wanted.sum(), 1))
+    table = docs.sparkSession.sparkContext.broadcast(ratios.astype(np.float32))
 
-    @F.pandas_udf("double")
-    def weigh(column: pd.Series) -> pd.Series:
-        return pd.Series([float(ratios.value[ngram_buckets(x)].sum(dtype=np.float64)) for x in column], dtype=float)
+    @F.pandas_udf("log_weight double, log_length double")
+    def weigh(column: pd.Series) -> pd.DataFrame:
+        found = [ngram_buckets(x) for x in column]
+        return pd.DataFrame({"log_weight": [float(table.value[x].sum(dtype=np.float64)) for x in found],
+                             "log_length": [mean * len(x) for x in found]}, dtype=float)
 
     draw = (F.pmod(F.xxhash64("id", F.lit("gumbel")), F.lit((1 << 40) - 1)) + 1) / F.lit(float(1 << 40))
-    scored = keep(texts.select("id", weigh(F.col("text").cast("binary")).alias("log_weight"))
-                  .withColumn("score", F.col("log_weight") - F.log(-F.log(draw))))
+    scored = keep(texts.select("id", weigh(F.col("text").cast("binary")).alias("w")).select("id", "w.*")
+                  .withColumn("score", F.col("log_weight") - F.col("log_length") - F.log(-F.log(draw))))
     taken = round(share * scored.count())
     return global_rank(scored, [F.desc("score"), F.asc("id")]).select(
-        F.col("id").alias(id_col), "log_weight", "score", (F.col("rank") <= taken).alias("kept"))
+        F.col("id").alias(id_col), "log_weight", "log_length", "score", (F.col("rank") <= taken).alias("kept"))
