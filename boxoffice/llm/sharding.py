@@ -55,8 +55,7 @@ def number_slots(rows: DataFrame, key_col: str) -> DataFrame:
     sliced = rows.withColumn("slice", F.pmod(F.xxhash64(*rows.columns), F.lit(SLICES)))
     sizes = sliced.groupBy("shard", "slice").agg(F.count("*").alias("n"))
     before = Window.partitionBy("shard").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    # At most SLICES rows per shard, whatever the input.
-    starts = F.broadcast(sizes.select("shard", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+    starts = sizes.select("shard", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "slice").orderBy(key_col))
     return (sliced.withColumn("place", place).join(starts, ["shard", "slice"])
             .withColumn("slot", F.col("start") + F.col("place") - 1).drop("slice", "start", "place"))
