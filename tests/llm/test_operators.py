@@ -274,3 +274,48 @@ def test_held_out_quality(spark, data_root):
     drawn = resample(held_out, fitted.filter("domain = 'clean'"), 0.8).join(clean, "doc_id")
     share = {r.clean: r.kept for r in drawn.groupBy("clean").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert share[True] > 0.9 and share[False] < 0.5
+
+
+def test_long_texts_are_rebuilt_in_one_pass(spark):
+    """Made-up texts whose every second line recurs: 40,000 lines each."""
+    shared = [f"shared line {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)} of all" for i in range(20_000)]
+    own = lambda i: "\n".join(f"{line}\nown{i}x{n}" for n, line in enumerate(shared))
+    docs = spark.createDataFrame([(i, own(i)) for i in range(5)], DOCS)
+    for r in drop_recurring_lines(docs).collect():
+        assert r.n_dropped >= 17_576 and all(f"own{r.doc_id}x{n}" in r.text for n in (0, 19_999))
+
+
+def test_a_text_shorter_than_an_item_is_found(spark, words):
+    item = words(40, 9).split()
+    rows = [(1, " ".join(item[:-2])), (2, " ".join(item[:20])), (3, " ".join(item[1:]))]
+    found = find_passages(spark.createDataFrame(rows, DOCS), spark.createDataFrame([(7, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {1, 3}
+
+
+def test_groups_equal_linking_all_pairs(spark):
+    """Fingerprint groups, also in blocks that many share, against a search over all pairs."""
+    draw = np.random.default_rng(3)
+    seeds = draw.integers(0, 1 << 62, 12)
+    prints = sorted({int(s) ^ sum(1 << int(b) for b in draw.choice(62, draw.integers(0, 5), False)) for s in seeds for _ in range(30)})
+    root = {p: p for p in prints}
+
+    def top(p):
+        while root[p] != p:
+            p = root[p]
+        return p
+
+    for i, a in enumerate(prints):
+        for b in prints[i + 1:]:
+            if (a ^ b).bit_count() <= 4:
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    linked = {r.node: r.root for r in link_fingerprints(spark.createDataFrame([(p,) for p in prints], "print long"), 4).collect()}
+    assert {p: linked.get(p, p) for p in prints} == {p: top(p) for p in prints}
+
+
+def test_weights_are_the_ratio_of_the_models(spark):
+    """The weight is the plain ratio; what a text's length gives it stands beside it."""
+    rows = [(i, "good clear prose here" if i % 2 else "spam spam spam spam") for i in range(200)]
+    docs = spark.createDataFrame(rows, DOCS)
+    for r in resample(docs, docs.filter("doc_id % 2 = 1").select("text"), 0.5).collect():
+        assert (r.log_weight > 0) == (r.doc_id % 2 == 1) and r.log_length > 0
