@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,16 @@ REPORT_CLOCK = "2026-10-01 00:00:00"
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder: ``spark.boxoffice.outputDir`` if set, else the folder
-    named by ``spark.checkpoint.dir``, else Spark's warehouse folder."""
+    named by ``spark.checkpoint.dir``. A session without executors of its own may do without and
+    then writes to Spark's warehouse folder."""
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    named = spark.sparkContext.getCheckpointDir()
+    if not named and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"name a folder that all executors reach in {OUTPUT_DIR_CONF} or spark.checkpoint.dir")
+    return named or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def job_dir(spark: SparkSession, job: str, *parts: str) -> str:
