@@ -29,7 +29,7 @@ from boxoffice.llm.words import run_hashes, word_hashes
 _END = b"\xff"
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _END * 10)
 # Bytes of text whose phrases are counted at once.
-_BLOCK = 1 << 22
+_BLOCK = 1 << 20
 
 # Bits of the table of known phrases: 16 MB.
 TABLE_BITS = 1 << 27
