@@ -31,6 +31,9 @@ _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcd
 # Bytes of text whose phrases are counted at once.
 _BLOCK = 1 << 20
 
+# Text that a task takes over from Spark at once.
+BATCH = "8m"
+
 # Bits of the table of known phrases: 16 MB.
 TABLE_BITS = 1 << 27
 SAMPLE = 0.05
@@ -163,7 +166,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     ``text`` (UTF-8), neither of them null."""
     drawn = count_phrases(docs.sample(sample, seed=1), longest - 1)
     known = Known().having(drawn.filter(F.col("n") >= max(2, least * sample * 0.4)))
-    found = keep(count_phrases(docs, longest, known).filter(F.col("n") >= least))
+    found = keep(count_phrases(docs, longest, known).filter(F.col("n") >= least), BATCH)
     extensible = F.size(F.split(F.col("phrase").cast("string"), " ")) < longest
     border = known.lacking(found.filter("phrase != X''").filter(extensible))
     if border.isEmpty():

@@ -28,28 +28,31 @@ _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 @contextmanager
-def _without_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of what runs inside as soon as it is done."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for what runs inside."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def keep(df: DataFrame) -> DataFrame:
+def keep(df: DataFrame, batch: str | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and return a frame that reads it back.
 
     Later stages reuse the result, a lost executor does not send work back to the sources,
     and a join on the result gets shuffles of its own, which Spark can split where a key is
     hot. The files stay in the work folder, as Spark's own checkpoints do, unless ``discard``
-    removes them.
+    removes them. Shuffle files go as soon as the table is written. ``batch``, such as "8m", is the
+    most text that Python gets at once, where memory is short.
     """
     spark = df.sparkSession
     path = work_folder(spark, "tables")
-    with _without_shuffle_files(spark):
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with _settings(spark, settings | ({"spark.sql.execution.arrow.maxBytesPerBatch": batch} if batch else {})):
         df.write.parquet(path)
     kept = spark.read.schema(df.schema).parquet(path)
     _folders[kept] = path
