@@ -171,7 +171,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     border = known.lacking(found.filter("phrase != X''").filter(extensible))
     if border.isEmpty():
         return found
-    return found.union(keep(count_phrases(docs, longest, known.having(border), known).filter(F.col("n") >= least)))
+    return found.union(keep(count_phrases(docs, longest, known.having(border), known).filter(F.col("n") >= least), BATCH))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, sample: float = SAMPLE,
