@@ -6,6 +6,10 @@ sub-phrases, one word shorter, are both known, though it isn't known itself. A f
 the border shows that the sample missed something. An expansion pass then counts every phrase
 around those, of any length, that was not counted before; with it, no frequent phrase is missing.
 
+Most phrases on the border are rare. So each pass first adds up plain 64-bit hashes of its phrases,
+and then writes out only the words of phrases whose hash is frequent. Phrases with one hash are
+counted together there, so a hash is never rarer than its phrase, and the words decide.
+
 Tasks look known phrases up in a bit table of fixed size. Two phrases may share a bit: then more
 phrases are counted than necessary, and none is lost.
 """
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxoffice.llm.tables import keep
+from boxoffice.llm.tables import discard, keep
 from boxoffice.llm.words import run_hashes, word_hashes
 
 # A byte that UTF-8 never has stands for whatever ends a piece.
@@ -57,10 +61,14 @@ class Known:
         """This set and ``phrases``. The driver gets one row for every 64 bits of the table at most."""
 
         @F.pandas_udf("long")
-        def place(x: pd.Series) -> pd.Series:
-            return pd.Series((phrase_hashes(x) % np.uint64(TABLE_BITS)).astype(np.int64))
+        def hashed(x: pd.Series) -> pd.Series:
+            return pd.Series(phrase_hashes(x).view(np.int64))
+
+        return self.having_hashes(phrases.select(hashed("phrase").alias("hash")))
 
-        found = phrases.select(place("phrase").alias("at")).groupBy(F.shiftright("at", 6).alias("slot")).agg(
+    def having_hashes(self, hashes: DataFrame) -> Known:
+        """This set and the phrases whose hashes are in column ``hash``."""
+        found = hashes.select((F.col("hash").bitwiseAND(TABLE_BITS - 1)).alias("at")).groupBy(F.shiftright("at", 6).alias("slot")).agg(
             F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toArrow()
         bits = self.bits.copy()
         bits[found["slot"].to_numpy()] |= found["bits"].to_numpy().view(np.uint64)
@@ -92,13 +100,14 @@ def phrase_hashes(phrases: pd.Series) -> np.ndarray:
     return out
 
 
-def block_phrases(text: bytes, longest: int, known: Known | None = None,
-                  counted: Known | None = None) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Phrases of ``text`` and how often they occur, for each number of words.
+def block_phrases(text: bytes, longest: int, known: Known | None = None, counted: Known | None = None,
+                  frequent: Known | None = None, hashed: bool = False) -> Iterator[tuple[list[bytes] | np.ndarray, np.ndarray]]:
+    """Phrases of ``text``, or their hashes if ``hashed``, and how often they occur, for each number of words.
 
     Counted are all words, and phrases whose sub-phrases are known; without ``known``, all. The empty
     phrase stands before every word. Given what was ``counted`` before, only phrases that a pass
-    with it left out are counted, and these count as known themselves.
+    with it left out are counted, and these count as known themselves. Phrases that are not among the
+    ``frequent`` ones, if given, are left out of the result.
     """
     words = text.translate(_PLAIN).replace(_END, b" " + _END + b" ").split()
     if not words:
@@ -108,7 +117,13 @@ def block_phrases(text: bytes, longest: int, known: Known | None = None,
     ends = np.cumsum(lengths + 1) - 1
     begins, joined = ends - lengths, b" ".join(words)
 
-    def tally(starts: np.ndarray, runs: np.ndarray, size: int) -> tuple[list[bytes], np.ndarray]:
+    def tally(starts: np.ndarray, runs: np.ndarray, size: int) -> tuple[list[bytes] | np.ndarray, np.ndarray]:
+        if hashed:
+            found, counts = np.unique(runs, return_counts=True)
+            return found.view(np.int64), counts
+        if frequent:
+            often = frequent.has(runs)
+            starts, runs = starts[often], runs[often]
         _, first, counts = np.unique(runs, return_index=True, return_counts=True)
         first = starts[first]
         return [joined[i:j] for i, j in zip(begins[first].tolist(), ends[first + size - 1].tolist(), strict=True)], counts
@@ -117,8 +132,9 @@ def block_phrases(text: bytes, longest: int, known: Known | None = None,
     member = inside if known is None else inside & known.has(runs)
     before = np.zeros(len(words), bool) if counted is None else inside & counted.has(runs)
     if counted is None:
-        yield tally(np.flatnonzero(inside), hashes[inside], 1)
-        yield [b""], np.array([np.count_nonzero(inside)])
+        yield tally(np.flatnonzero(inside), runs[inside], 1)
+        if not hashed:
+            yield [b""], np.array([np.count_nonzero(inside)])
     for size in range(2, min(longest, len(words)) + 1):
         # Both sub-phrases are known, so the phrase lies within one piece.
         starts = np.flatnonzero(member[:-1] & member[1:])
@@ -133,16 +149,20 @@ def block_phrases(text: bytes, longest: int, known: Known | None = None,
             before[starts[~new]] = counted.has(own[~new])
 
 
-def count_phrases(docs: DataFrame, longest: int, known: Known | None = None, counted: Known | None = None) -> DataFrame:
-    """``lang``, ``phrase`` (UTF-8, words joined by one space) and its exact number of occurrences ``n``."""
-    sets = docs.sparkSession.sparkContext.broadcast((known, counted))
+def count_phrases(docs: DataFrame, longest: int, known: Known | None = None, counted: Known | None = None,
+                  frequent: Known | None = None, hashed: bool = False) -> DataFrame:
+    """``lang``, ``phrase`` (UTF-8, words joined by one space) and its exact number of occurrences ``n``.
+
+    If ``hashed``, the phrase's ``hash`` and ``n`` over all languages instead."""
+    sets = docs.sparkSession.sparkContext.broadcast((known, counted, frequent))
 
     def tallies(held: dict[str, list[bytes]]) -> Iterator[pa.RecordBatch]:
         for lang, texts in held.items():
-            for found, counts in block_phrases(_END.join(texts), longest, *sets.value):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()), pa.array(counts)],
-                    ["lang", "phrase", "n"])
+            for found, counts in block_phrases(_END.join(texts), longest, *sets.value, hashed):
+                yield (pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["hash", "n"]) if hashed else
+                       pa.RecordBatch.from_arrays(
+                           [pa.array([lang] * len(found), pa.string()), pa.array(found, pa.binary()), pa.array(counts)],
+                           ["lang", "phrase", "n"]))
         held.clear()
 
     def count(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,7 +177,17 @@ def count_phrases(docs: DataFrame, longest: int, known: Known | None = None, cou
                     size = 0
         yield from tallies(held)
 
-    return docs.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    keys = ["hash"] if hashed else ["lang", "phrase"]
+    return docs.mapInArrow(count, "hash long, n long" if hashed else "lang string, phrase binary, n long").groupBy(
+        *keys).agg(F.sum("n").alias("n"))
+
+
+def count_frequent(docs: DataFrame, least: int, longest: int, known: Known, counted: Known | None = None) -> DataFrame:
+    """Those rows of ``count_phrases`` with ``least`` occurrences or more."""
+    often = keep(count_phrases(docs, longest, known, counted, hashed=True).filter(F.col("n") >= least).select("hash"), BATCH)
+    frequent = Known().having_hashes(often)
+    discard(often)
+    return keep(count_phrases(docs, longest, known, counted, frequent).filter(F.col("n") >= least), BATCH)
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -> DataFrame:
@@ -166,12 +196,12 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     ``text`` (UTF-8), neither of them null."""
     drawn = count_phrases(docs.sample(sample, seed=1), longest - 1)
     known = Known().having(drawn.filter(F.col("n") >= max(2, least * sample * 0.4)))
-    found = keep(count_phrases(docs, longest, known).filter(F.col("n") >= least), BATCH)
+    found = count_frequent(docs, least, longest, known)
     extensible = F.size(F.split(F.col("phrase").cast("string"), " ")) < longest
     border = known.lacking(found.filter("phrase != X''").filter(extensible))
     if border.isEmpty():
         return found
-    return found.union(keep(count_phrases(docs, longest, known.having(border), known).filter(F.col("n") >= least), BATCH))
+    return found.union(count_frequent(docs, least, longest, known.having(border), known))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, sample: float = SAMPLE,
