@@ -1,5 +1,5 @@
 """Changes that reach from accounts into many tables: erasing accounts with all that hangs on
-them, and offering free seats to those who wait."""
+them, merging accounts of one person, and offering free seats to those who wait."""
 
 from __future__ import annotations
 
@@ -77,6 +77,54 @@ def erase_users(t: Tables, users: DataFrame) -> Change:
         F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in removed]), tables)
 
 
+# Columns that name an account, and what the report calls rows that pass to another account by them.
+ACCOUNT_COLUMNS = [
+    ("app_events", "organizer_id", "events"), ("coupons", "created_by", "coupons"), ("bookings", "user_id", "bookings"),
+    ("tickets", "user_id", "tickets"), ("notifications", "user_id", "notifications"), ("tickets", "checked_in_by", None),
+    ("reviews", "user_id", None), ("saved_events", "user_id", None), ("waitlist", "user_id", None),
+]
+# What an account may hold once only, and the report's name for further rows.
+HELD_ONCE = [
+    ("reviews", ["event_id"], "reviews_dropped"), ("saved_events", ["event_id"], "saved_dropped"),
+    ("waitlist", ["event_id", "ticket_type_id"], "waitlist_dropped"),
+]
+
+
+def merge_accounts(t: Tables) -> Change:
+    """Merge accounts whose emails differ in case only into the one with the lowest id.
+
+    That account keeps its own values, and every row that names one of the others names it instead.
+    It then keeps one review and one bookmark per event, those with the lowest id, and one waitlist row
+    per tier, the first joined. Accounts without a double keep all their rows.
+    """
+    email = F.lower("email")
+    people = t.app_users.groupBy(email.alias("email")).agg(F.min("id").alias("user_id"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    moved = materialize(t.app_users.select(email.alias("email"), F.col("id").alias("merged_id")).join(people, "email")
+                        .filter("merged_id != user_id").select("merged_id", "user_id"))
+    outcomes = moved.groupBy("user_id").agg(F.array_sort(F.collect_list("merged_id")).alias("merged_ids"))
+    stay = outcomes.select("user_id")
+    tables = {"app_users": t.app_users.join(moved, F.col("id") == F.col("merged_id"), "left_anti")}
+    counts = {}
+    for table, column, name in ACCOUNT_COLUMNS:
+        new_owner = moved.select(F.col("merged_id").alias(column), F.col("user_id").alias("_owner"))
+        if name:
+            counts[name] = t[table].select(column).join(new_owner, column).groupBy(F.col("_owner").alias("user_id")).agg(
+                F.count(F.lit(1)).alias(name))
+        tables[table] = tables.get(table, t[table]).join(new_owner, column, "left").withColumn(
+            column, F.coalesce("_owner", column)).drop("_owner")
+    for table, key, name in HELD_ONCE:
+        rows = tables[table].join(stay, "user_id", "left_semi")
+        joined = F.col("joined_at") if table == "waitlist" else F.lit(None).cast("timestamp")
+        first = rows.groupBy("user_id", *key).agg(F.min(F.struct(joined.isNull().alias("late"), joined.alias("at"), "id")).alias("kept"))
+        extra = materialize(rows.select("user_id", "id").join(first.select("kept.id"), "id", "left_anti"))
+        counts[name] = extra.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+        tables[table] = tables[table].join(extra.select("id"), "id", "left_anti")
+    for rows in counts.values():
+        outcomes = outcomes.join(rows, "user_id", "left")
+    return Change(outcomes.select("user_id", "merged_ids", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts]),
+                  {table: conform(rows, table) for table, rows in tables.items()})
+
+
 def notify_waitlist(t: Tables, as_of: str | dt.datetime) -> Change:
     """Tell the first in the queue of every open tier that a seat is free, as many as there are seats.
 

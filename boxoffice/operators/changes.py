@@ -262,6 +262,37 @@ def patch_events(t: Tables, req: DataFrame) -> Change:
     return Change(r.select("request_id", "event_id", "outcome"), {"app_events": conform(events, "app_events")})
 
 
+# What ticket holders are told about when an edit changes it.
+ANNOUNCED_FIELDS = ["format", "venue_name", "venue_address", "venue_city", "virtual_link", "start_datetime", "end_datetime"]
+
+
+def notify_event_changes(t: Tables, edits: DataFrame, as_of: str | dt.datetime) -> Change:
+    """Apply event edits and tell everyone with an active ticket whose event moved to another time,
+    place or format.
+
+    The event before all edits is compared with the event after them, so an edit that a later one
+    undoes is no news, and neither are edits that were applied before. Events over at ``as_of`` are
+    left out. A holder of several tickets is told once.
+    """
+    edited = patch_events(t, edits).tables
+    before = t.app_events.select("id", F.struct(*ANNOUNCED_FIELDS).alias("_old"))
+    changes = F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(F.col(f"_old.{c}")), F.lit(c)) for c in ANNOUNCED_FIELDS]))
+    moved = materialize(edited["app_events"].filter(F.col("end_datetime") > as_timestamp(as_of)).join(before, "id").select(
+        F.col("id").alias("event_id"), F.col("title").alias("_event"), changes.alias("changes"),
+        F.col("_old.start_datetime").alias("old_start"), F.col("start_datetime").alias("new_start")).filter(F.size("changes") > 0))
+    told = materialize(t.tickets.filter("status = 'active'").join(moved, "event_id", "left_semi").groupBy("event_id", "user_id")
+                       .agg(F.count(F.lit(1)).alias("tickets")).join(moved, "event_id"))
+    what = F.array_join(F.transform("changes", lambda c: F.replace(c, F.lit("_"), F.lit(" "))), ", ")
+    messages = told.withColumns({
+        "type": F.lit("event"), "icon": F.lit(DEFAULTS["notifications"]["icon"]), "is_read": F.lit(False),
+        "title": F.lit("Event Changed"), "created_at": as_timestamp(as_of),
+        "message": F.concat(F.col("_event"), F.lit(" has changed: "), what)})
+    order = [F.col("event_id"), F.col("user_id")]
+    return Change(told.select("event_id", "user_id", "tickets", "changes", "old_start", "new_start"), edited,
+                  {"notifications": conform(next_ids(messages, t.notifications, order, "id"), "notifications")})
+
+
 def toggle_published(t: Tables, req: DataFrame) -> Change:
     """Publish/unpublish toggles by the owner or an admin. With k counted toggles an event that
     began 'published' is published when k is even; any other is published when k is odd."""

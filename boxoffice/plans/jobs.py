@@ -42,7 +42,8 @@ JOBS.update({
 })
 JOBS.update({
     name: getattr(nightly, name)
-    for name in ["also_booked", "buyer_retention", "coupon_report", "notify_waitlist", "patch_events",
+    for name in ["also_booked", "buyer_retention", "coupon_report", "merge_accounts", "notify_event_changes",
+                 "notify_waitlist", "patch_events",
                  "patch_ticket_types"]
 })
 JOBS["erase_users"] = nightly.erase_banned_users

@@ -19,6 +19,9 @@ from boxoffice.sources.tables import Tables
 # Editable columns of an event that an edit request can supply.
 EDITABLE = [f for f in ch.EVENT_PATCH_FIELDS if f in SCHEMAS["event_edits"].names]
 
+# The exported edits were requested up to the end of August 2026 (UTC) and take effect then.
+EDITS_APPLIED = "2026-09-01 00:00:00"
+
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -106,6 +109,15 @@ def erase_banned_users(spark: SparkSession, folder: str) -> DataFrame:
     return run_change(spark, "erase_users", accounts.erase_users(t, banned))
 
 
+def merge_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return run_change(spark, "merge_accounts", accounts.merge_accounts(Tables(spark, folder)))
+
+
+def notify_event_changes(spark: SparkSession, folder: str, as_of: str = EDITS_APPLIED) -> DataFrame:
+    t = Tables(spark, folder)
+    return run_change(spark, "notify_event_changes", ch.notify_event_changes(t, t.event_edits, as_of))
+
+
 def also_booked(spark: SparkSession, folder: str) -> DataFrame:
     return audience.also_booked(Tables(spark, folder))
 

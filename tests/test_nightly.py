@@ -1,5 +1,6 @@
 """The nightly run against a plain model that handles one request at a time."""
 
+import datetime as dt
 import os
 
 import pandas as pd
@@ -133,3 +134,52 @@ def test_erased_accounts_leave_no_rows(spark, data_root):
     lost = t.app_events.join(after.app_events, "id", "left_anti").select(F.col("id").alias("event_id"))
     assert all(after[x].join(lost, "event_id", "left_semi").count() == 0 for x in (
         "ticket_types", "coupons", "reviews", "saved_events", "bookings"))
+
+
+def test_merged_accounts_hand_over_everything(spark, data_root, tmp_path):
+    """No row is lost but repeats, none names a merged account, and a second run finds nothing to merge."""
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    change = accounts.merge_accounts(t)
+    merged = nightly.run_change(spark, "merge", change, str(tmp_path)).toPandas()
+    after = nightly.written_tables(t, str(tmp_path), change)
+    gone = {i for ids in merged.merged_ids for i in ids}
+    assert gone and after.app_users.count() == t.app_users.count() - len(gone)
+    dropped = {"reviews": merged.reviews_dropped.sum(), "saved_events": merged.saved_dropped.sum(), "waitlist": merged.waitlist_dropped.sum()}
+    for table, column, _ in accounts.ACCOUNT_COLUMNS:
+        assert after[table].filter(F.col(column).isin(*gone)).count() == 0
+        assert after[table].count() == t[table].count() - dropped.get(table, 0)
+    assert accounts.merge_accounts(after).outcomes.count() == 0
+
+
+def test_first_in_the_queue_stays(spark):
+    """Of an invented person's rows for one tier the first joined is kept; others keep their repeats."""
+    day = lambda n: dt.datetime(2026, 5, n)
+    t = Tables.of(spark, {
+        "app_users": spark.createDataFrame([(1, "Ann@x.org"), (2, "ann@X.org"), (3, "ann@x.org "), (4, "bo@x.org")], "id long, email string"),
+        "waitlist": spark.createDataFrame([(1, 1, 9, 5, None), (2, 2, 9, 5, day(3)), (3, 1, 9, 5, day(4)), (4, 2, 9, 6, day(1)),
+                                           (5, 4, 9, 5, day(1)), (6, 4, 9, 5, day(2)), (7, 2, 9, 5, day(3))],
+                                          "id long, user_id long, event_id long, ticket_type_id long, joined_at timestamp")})
+    change = accounts.merge_accounts(t)
+    assert [tuple(r) for r in change.outcomes.collect()] == [(1, [2], 0, 0, 0, 0, 0, 0, 0, 3)]
+    assert {(r.id, r.user_id) for r in change.tables["waitlist"].collect()} == {(2, 1), (4, 1), (5, 4), (6, 4)}
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_holders_learn_of_moved_events(spark, data_root, tmp_path, sf):
+    t = Tables(spark, os.path.join(data_root, sf))
+    users, events = ({r["id"]: r for r in t[name].toPandas().to_dict("records")} for name in ("app_users", "app_events"))
+    before = {i: dict(e) for i, e in events.items()}
+    sequential_edits(t.event_edits.toPandas(), events, "app_events", "event_id", {i: e["organizer_id"] for i, e in events.items()},
+                     users, nightly.EDITABLE)
+    same = lambda a, b: a == b or (pd.isna(a) and pd.isna(b))
+    news = {i: [c for c in ch.ANNOUNCED_FIELDS if not same(before[i][c], e[c])] for i, e in events.items()
+            if e["end_datetime"] > pd.Timestamp(nightly.EDITS_APPLIED)}
+    tickets = t.tickets.toPandas()
+    held = tickets[tickets.status == "active"].groupby(["event_id", "user_id"]).size()
+    want = {(e, u): (n, news[e], before[e]["start_datetime"], events[e]["start_datetime"]) for (e, u), n in held.items() if news.get(e)}
+    change = ch.notify_event_changes(t, t.event_edits, nightly.EDITS_APPLIED)
+    told = nightly.run_change(spark, "moved", change, str(tmp_path))
+    assert want and {(r.event_id, r.user_id): tuple(r)[2:] for r in told.collect()} == want
+    after = nightly.written_tables(t, str(tmp_path), change)
+    assert after.notifications.count() == t.notifications.count() + len(want)
+    assert ch.notify_event_changes(after, t.event_edits, nightly.EDITS_APPLIED).outcomes.count() == 0
