@@ -319,3 +319,30 @@ def test_weights_are_the_ratio_of_the_models(spark):
     docs = spark.createDataFrame(rows, DOCS)
     for r in resample(docs, docs.filter("doc_id % 2 = 1").select("text"), 0.5).collect():
         assert (r.log_weight > 0) == (r.doc_id % 2 == 1) and r.log_length > 0
+
+
+def test_versions_do_not_hide_copies_of_a_passage(spark, words):
+    """Invented passages in two versions, dissimilar as a whole: the outer documents hold one, the inner ones the other."""
+    docs, groups = [], 40
+    for g in range(groups):
+        passage = words(60, 1000 + g).split()
+        other = [f"new{i}" if i in (9, 24, 33, 48) else w for i, w in enumerate(passage)]
+        for i, version in enumerate((passage, other, other, passage)):
+            docs.append((10 * g + i, f"{words(40, 2000 + 10 * g + i)} {' '.join(version)} {words(30, 6000 + 10 * g + i)}"))
+    found = {(r.earlier_id, r.doc_id) for r in repeated_passages(spark.createDataFrame(docs, DOCS)).collect()}
+    assert found == {(10 * g + i, 10 * g + 3 - i) for g in range(groups) for i in (0, 1)}
+
+
+def test_passages_are_found_as_by_comparing_all_pairs(spark, words):
+    """Of all later holders of a passage that has a similar one in an earlier document, 0.9 or more are reported."""
+    draw = np.random.default_rng(8)
+    texts = []
+    for i in range(240):
+        passage = words(int(70 + i % 8), 3000 + i % 8).split()
+        for place in draw.integers(0, len(passage), draw.integers(0, 4)):
+            passage[place] = f"edit{draw.integers(0, 3)}"
+        texts.append(f"{words(30, 7000 + i)} {' '.join(passage)} {words(30, 8000 + i)}")
+    want = {j for j in range(len(texts)) if any(
+        alike_passages(texts[i].encode(), texts[j].encode()) for i in range(j % 8, j, 8))}
+    found = {r.doc_id for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert len(want) > 200 and found <= want and len(found) >= 0.9 * len(want)
