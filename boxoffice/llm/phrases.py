@@ -6,9 +6,9 @@ sub-phrases, one word shorter, are both known, though it isn't known itself. A f
 the border shows that the sample missed something. An expansion pass then counts every phrase
 around those, of any length, that was not counted before; with it, no frequent phrase is missing.
 
-Most phrases on the border are rare. So each pass first adds up plain 64-bit hashes of its phrases,
-and then writes out only the words of phrases whose hash is frequent. Phrases with one hash are
-counted together there, so a hash is never rarer than its phrase, and the words decide.
+Most phrases on the border are rare. So plain 64-bit hashes of its phrases are added up first, and
+then only the words of phrases whose hash is frequent are written out and counted. Phrases with one
+hash are counted together there, so a hash is never rarer than its phrase, and the words decide.
 
 Tasks look known phrases up in a bit table of fixed size. Two phrases may share a bit: then more
 phrases are counted than necessary, and none is lost.
@@ -182,12 +182,12 @@ def count_phrases(docs: DataFrame, longest: int, known: Known | None = None, cou
         *keys).agg(F.sum("n").alias("n"))
 
 
-def count_frequent(docs: DataFrame, least: int, longest: int, known: Known, counted: Known | None = None) -> DataFrame:
+def count_frequent(docs: DataFrame, least: int, longest: int, known: Known) -> DataFrame:
     """Those rows of ``count_phrases`` with ``least`` occurrences or more."""
-    often = keep(count_phrases(docs, longest, known, counted, hashed=True).filter(F.col("n") >= least).select("hash"), BATCH)
+    often = keep(count_phrases(docs, longest, known, hashed=True).filter(F.col("n") >= least).select("hash"), BATCH)
     frequent = Known().having_hashes(often)
     discard(often)
-    return keep(count_phrases(docs, longest, known, counted, frequent).filter(F.col("n") >= least), BATCH)
+    return keep(count_phrases(docs, longest, known, frequent=frequent).filter(F.col("n") >= least), BATCH)
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -> DataFrame:
@@ -201,7 +201,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, sample: float) -
     border = known.lacking(found.filter("phrase != X''").filter(extensible))
     if border.isEmpty():
         return found
-    return found.union(count_frequent(docs, least, longest, known.having(border), known))
+    # Few phrases stand around those that the sample missed, so their words are counted straight away.
+    return found.union(keep(count_phrases(docs, longest, known.having(border), known).filter(F.col("n") >= least), BATCH))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, top: int = 2000, sample: float = SAMPLE,
