@@ -346,3 +346,10 @@ def test_passages_are_found_as_by_comparing_all_pairs(spark, words):
         alike_passages(texts[i].encode(), texts[j].encode()) for i in range(j % 8, j, 8))}
     found = {r.doc_id for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
     assert len(want) > 200 and found <= want and len(found) >= 0.9 * len(want)
+
+
+def test_passages_of_odd_tables(spark, odd_docs):
+    """Nulls, short texts and rows repeated under one id give nothing; equal texts are one passage."""
+    found = [(r.doc_id, r.earlier_id, r.first_word, r.n_words, r.similarity) for r in repeated_passages(odd_docs).collect()]
+    assert found == [(5, 4, 0, 300, 1.0)]
+    assert repeated_passages(odd_docs.limit(0)).count() == 0
