@@ -5,7 +5,9 @@ import os
 
 import pytest
 
+from boxoffice.operators import changes as ch
 from boxoffice.plans import jobs
+from boxoffice.sources.tables import Tables
 
 READ_ONLY = [name for name in jobs.JOBS if name not in {
     "load_tables", "check_columns", "integrity_report", "write_tables", "export_json",
@@ -43,3 +45,22 @@ def test_one_key_is_a_pushed_filter(spark, data_root):
     users = [r.user_id for r in views.booking_history(t).limit(3).collect()]
     picked = views.booking_history(t, user_id=users)
     assert {r.user_id for r in picked.collect()} == set(users)
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    """Plans as they are where no table is small enough to go to every executor."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def sorted_joins(change) -> dict[str, int]:
+    return {name: physical_plan(df).count("SortMergeJoin") for name, df in {"outcomes": change.outcomes, **change.tables}.items()}
+
+
+def test_deleting_events_sorts_no_table(spark, data_root, no_broadcast):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    req = t.app_events.selectExpr("id AS event_id", "id AS seq", "organizer_id AS actor_id")
+    joins = sorted_joins(ch.delete_events(t, req))
+    assert joins.pop("outcomes") <= 1 and not any(joins.values()), joins
