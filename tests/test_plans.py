@@ -64,3 +64,9 @@ def test_deleting_events_sorts_no_table(spark, data_root, no_broadcast):
     req = t.app_events.selectExpr("id AS event_id", "id AS seq", "organizer_id AS actor_id")
     joins = sorted_joins(ch.delete_events(t, req))
     assert joins.pop("outcomes") <= 1 and not any(joins.values()), joins
+
+
+def test_cancelling_bookings_sorts_no_table(spark, data_root, no_broadcast):
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    req = t.bookings.selectExpr("id AS booking_id", "id AS seq", "user_id AS actor_id")
+    assert not any(sorted_joins(ch.cancel_bookings(t, req)).values())
