@@ -348,6 +348,19 @@ def test_passages_are_found_as_by_comparing_all_pairs(spark, words):
     assert len(want) > 200 and found <= want and len(found) >= 0.9 * len(want)
 
 
+def test_every_pair_of_similar_passages_is_linked(spark, words):
+    """Invented passages in many edited versions: each holder is linked to all earlier ones with a similar version."""
+    draw, texts = np.random.default_rng(9), []
+    for i in range(96):
+        passage = words(int(60 + 5 * (i % 8)), 4000 + i % 8).split()
+        for place in draw.integers(0, len(passage), draw.integers(0, 4)):
+            passage[place] = f"edit{draw.integers(0, 3)}"
+        texts.append(f"{words(30, 9000 + i)} {' '.join(passage)} {words(30, 9500 + i)}")
+    want = {(i, j) for j in range(len(texts)) for i in range(j % 8, j, 8) if alike_passages(texts[i].encode(), texts[j].encode())}
+    found = {(r.earlier_id, r.doc_id) for r in repeated_passages(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
+    assert len(want) > 200 and found == want
+
+
 def test_passages_of_odd_tables(spark, odd_docs):
     """Nulls, short texts and rows repeated under one id give nothing; equal texts are one passage."""
     found = [(r.doc_id, r.earlier_id, r.first_word, r.n_words, r.similarity) for r in repeated_passages(odd_docs).collect()]
